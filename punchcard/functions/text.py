@@ -65,7 +65,19 @@ def strip_all_space(c: Column | str) -> Column:
     return F.nullif(s, F.lit(""))
 
 
+# Surrounding white-space, control and format characters.
+EDGE_SPACE = r"^[\p{Z}\p{Cc}\p{Cf}\s]+|[\p{Z}\p{Cc}\p{Cf}\s]+$"
+
+
 def trimmed_or_null(c: Column | str) -> Column:
-    """Trim surrounding white space; blank becomes null."""
-    s = F.regexp_replace(_col(c), F.lit(r"^[\p{Z}\p{Cc}\p{Cf}\s]+|[\p{Z}\p{Cc}\p{Cf}\s]+$"), F.lit(""))
-    return F.nullif(s, F.lit(""))
+    """Trim surrounding white-space, control and format characters; blank becomes null.
+
+    Values that begin and end with a visible ASCII character, which is nearly
+    every student number, skip the regular expression.
+    """
+    col = _col(c)
+    first = F.substring(col, 1, 1)
+    last = F.substring(col, -1, 1)
+    plain = (first >= F.lit("!")) & (first <= F.lit("~")) & (last >= F.lit("!")) & (last <= F.lit("~"))
+    slow = F.nullif(F.regexp_replace(col, F.lit(EDGE_SPACE), F.lit("")), F.lit(""))
+    return F.when(plain, col).otherwise(slow)
