@@ -56,6 +56,7 @@ class RunFolder:
         self.run_id = run_id or uuid.uuid4().hex
         base = (root or f"{shared_folder(spark)}/punchcard-runs").rstrip("/")
         self.path = f"{base}/{job}/{self.run_id}"
+        self._committed: dict[str, str] | None = None
 
     def _log(self) -> DataFrame | None:
         try:
@@ -64,17 +65,21 @@ class RunFolder:
             return None
 
     def committed_path(self, name: str) -> str | None:
-        """Path of the latest committed version of ``name``, if any."""
-        log = self._log()
-        if log is None:
-            return None
-        rows = (
-            log.where(F.col("table") == name)
-            .orderBy(F.col("committed_at").desc(), F.col("version").desc())
-            .limit(1)
-            .collect()
-        )
-        return rows[0]["path"] if rows else None
+        """Path of the latest committed version of ``name``, if any.
+
+        The log is read once per ``RunFolder`` (one small row per committed
+        table version) and kept up to date by this object's own commits.
+        """
+        if self._committed is None:
+            self._committed = {}
+            log = self._log()
+            if log is not None:
+                latest = log.groupBy("table").agg(
+                    F.max(F.struct("committed_at", "version", "path")).alias("last")
+                )
+                for row in latest.collect():
+                    self._committed[row["table"]] = row["last"]["path"]
+        return self._committed.get(name)
 
     def read(self, name: str) -> DataFrame | None:
         path = self.committed_path(name)
@@ -110,6 +115,8 @@ class RunFolder:
             "table string, version string, path string, committed_at timestamp_ntz",
         )
         record.coalesce(1).write.mode("append").parquet(f"{self.path}/{COMMIT_LOG}")
+        if self._committed is not None:
+            self._committed[name] = path
 
     def _read_back(self, path: str, like: DataFrame) -> DataFrame:
         """Read a written version with the column order and types of ``like``."""
