@@ -81,6 +81,11 @@ class RunFolder:
                     self._committed[row["table"]] = row["last"]["path"]
         return self._committed.get(name)
 
+    def committed_names(self) -> list[str]:
+        """Names of all tables committed in this run folder."""
+        self.committed_path("")
+        return sorted(self._committed or {})
+
     def read(self, name: str) -> DataFrame | None:
         path = self.committed_path(name)
         if path is None:
