@@ -214,3 +214,44 @@ def export_log_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     return j.withColumn("status", status).where(F.col("status").isNotNull()).select(
         *keys, "export_start", "export_end", "export_valid", "feed_start", "feed_end", "feed_valid", "status"
     )
+
+
+def apply_feed_batch(
+    store: TotalsStore,
+    seen_records: DataFrame,
+    batch_records: DataFrame,
+    roster_lines: DataFrame,
+    rules,
+    first_day,
+    last_day,
+) -> DataFrame:
+    """Merge one batch of feed records into the stored complete weekly totals.
+
+    ``seen_records`` are all records received so far (the batch included).
+    An empty store is filled with the complete table (every roster student
+    and week of the span); afterwards only the (class, student, week) rows
+    that a credited record of the batch touches are recomputed, from the
+    seen records of those student-weeks only, and replaced.
+    """
+    from punchcard.operators import credit
+    from punchcard.operators.totals import complete_totals, weekly_totals, with_span_weeks
+
+    roster = clean_roster(roster_lines)
+    resolved = credit.resolved_records(seen_records, roster, rules).withColumn(
+        "week_start", F.trunc("study_date", "week")
+    )
+    if store.current() is None:
+        totals = weekly_totals(credit.credited_sessions(resolved, rules), list(credit.CREDITED_KEYS))
+        complete = complete_totals(totals, with_span_weeks(roster, first_day, last_day))
+        return store.merge(complete, complete, TOTALS_KEY)
+    touched = (
+        credit.resolved_records(batch_records, roster, rules)
+        .where(F.col("status").isNull())
+        .select("cohort", "student_no", F.trunc("study_date", "week").alias("week_start"))
+        .distinct()
+    )
+    in_scope = resolved.join(touched, TOTALS_KEY, "left_semi")
+    totals = weekly_totals(credit.credited_sessions(in_scope, rules), list(credit.CREDITED_KEYS))
+    grid = roster.join(touched, ["cohort", "student_no"])
+    new = complete_totals(totals, grid)
+    return store.merge(new, new, TOTALS_KEY)
