@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from punchcard.functions.text import clean_text
-from punchcard.operators import credit, forecast, graph, roster
+from punchcard.operators import credit, forecast, graph, patterns, roster
 from punchcard.operators.totals import (
     MEASURES,
     complete_totals,
@@ -245,3 +245,13 @@ def identity_components(spark: SparkSession, base: str) -> DataFrame:
     """Groups of student numbers and names that roster lines and records link."""
     shared_folder(spark)
     return graph.identity_components(tables.student_roster(spark, base), tables.punch_log(spark, base))
+
+
+def attendance_pattern_clusters(spark: SparkSession, base: str, term: Term = AUTUMN_2024, k: int = 4) -> DataFrame:
+    """Roster students grouped into ``k`` habits by weekday-and-period attendance over the term."""
+    rules = load_rules(spark, base)
+    periods = list(rules.periods)
+    features = patterns.weekly_pattern_features(
+        credited_feed_sessions(spark, base), clean_roster(spark, base), periods, term.first_day, term.last_day
+    )
+    return patterns.pattern_clusters(features, periods, k=k)
