@@ -37,6 +37,15 @@ def cohort_weeks(headers: DataFrame) -> DataFrame:
     )
 
 
+def file_weeks(headers: DataFrame) -> DataFrame:
+    """Each accepted export file with the class and the Mondays of the days it covers."""
+    return (
+        headers.where(F.col("accepted") & (F.col("role") == "date"))
+        .select("source", "cohort", week_monday("study_date").alias("week_start"))
+        .distinct()
+    )
+
+
 def roster_weekly_totals(credited: DataFrame, roster: DataFrame, weeks: DataFrame) -> DataFrame:
     """One row per roster student and week of the class, zeros where nothing was credited."""
     totals = weekly_totals(credited, ["cohort", "student_no"])

@@ -172,9 +172,22 @@ def apply_export_batch(
     ``seen_rows`` are the worksheet rows of every file received so far (the
     batch included); the totals of the batch's class-weeks are recomputed
     from them and merged by (cohort, student_no, week_start).
+
+    A class-week's totals depend only on the accepted files of that class
+    covering a day of that week (they decide the newest download of each
+    day), so only those files are read again: a batch costs the files of the
+    weeks it touches, not everything received so far.
     """
-    w = build_weekly(spark, seen_rows, roster_lines, rules)
     touched = weekly.cohort_weeks(exports.header_columns(batch_rows))
+    relevant = (
+        weekly.file_weeks(exports.header_columns(seen_rows))
+        .join(touched, ["cohort", "week_start"], "left_semi")
+        .select("source")
+        .distinct()
+    )
+    # The ingest reads its rows in several branches; checkpoint the selection once.
+    rows = seen_rows.join(relevant, "source", "left_semi").checkpoint()
+    w = build_weekly(spark, rows, roster_lines, rules)
     new = w.totals.join(touched, ["cohort", "week_start"], "left_semi")
     return store.merge(new, new, TOTALS_KEY)
 
