@@ -49,3 +49,7 @@ def test_feed_query_matches_sql(spark, small, name, text):
 @pytest.mark.parametrize("name,text", CASES[:8], ids=[c[0] for c in CASES[:8]])
 def test_feed_query_matches_sql_on_odd_rows(spark, odd, name, text):
     compare(getattr(q, name)(spark, odd), text, odd)
+
+
+def test_period_headcount_matches_sql_on_odd_rows(spark, odd):
+    compare(q.period_headcount(spark, odd), sql.PERIOD_HEADCOUNT_SQL, odd)

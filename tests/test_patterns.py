@@ -93,3 +93,11 @@ def test_every_roster_student_gets_one_habit_and_shares_add_up(spark, tiny):
     assert out.cluster.between(0, 3).all()
     shares = out.groupby(["cohort", "cluster"]).cluster_share.first().groupby("cohort").sum()
     assert (abs(shares - 1.0) < 1e-9).all()
+
+
+def test_odd_rows_give_one_habit_per_clean_roster_student(spark, odd):
+    out = q.attendance_pattern_clusters(spark, odd)
+    roster = q.clean_roster(spark, odd)
+    assert out.count() == roster.count()
+    assert out.select("cohort", "student_no").distinct().count() == roster.count()
+    assert out.where("distance IS NULL OR cluster IS NULL").count() == 0
