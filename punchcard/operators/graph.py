@@ -2,11 +2,10 @@
 
 Within a class, every roster line and punch record that carries both a
 cleaned student number and a cleaned name joins the two by an edge; the
-connected groups show which records belong to one person. Groups are found
-by min-label propagation: each node starts with its own label and repeatedly
-takes the smallest label of its neighbours until nothing changes. Each round
-is two joins and a partial aggregate; the labels are checkpointed to the
-cluster's checkpoint folder every round so the lineage stays one round deep.
+connected groups show which records belong to one person. Groups are found by
+linking neighbours to ever smaller nodes until every group is a star around
+its smallest node. Each round is joins and partial aggregates over a stored
+table of links, so the lineage stays one round deep.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punchcard.functions.text import clean_text, strip_all_space
+from punchcard.plans.workspace import stored
 
 NUMBER_RANK = "0"
 NAME_RANK = "1"
@@ -46,37 +46,51 @@ def identity_edges(roster_lines: DataFrame, feed: DataFrame) -> tuple[DataFrame,
     return nodes, edges
 
 
-def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def linked_groups(edges: DataFrame) -> DataFrame:
+    """Smallest node reachable from each node of the undirected edges ``a``, ``b``.
+
+    Returns ``node`` and ``component`` for every node on an edge to another
+    node. Nodes may be of any type with an order. Each round links a node's
+    larger neighbours to its smallest one, then its smaller neighbours; a
+    chain of n edges settles in a number of rounds that grows with the
+    logarithm of n, and the rounds end only when nothing changes.
+    """
+    a, b, low = F.col("a"), F.col("b"), F.col("low")
+    links = stored(edges.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct())
+    seen = _content(links)
+    while seen[0]:
+        both = links.unionByName(links.select(b.alias("a"), a.alias("b")))
+        lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least(a, low).alias("low"))
+        large = both.join(lowest, "a").where(b > a).select(b.alias("a"), low.alias("b")).distinct()
+        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
+        small = large.join(lowest, "a").where(b != low).select(b.alias("a"), low.alias("b"))
+        links = stored(small.unionByName(lowest.select("a", low.alias("b"))).distinct())
+        now = _content(links)
+        if now == seen:
+            break
+        seen = now
+    return links.select(a.alias("node"), b.alias("component")).unionByName(
+        links.select(b.alias("node"), b.alias("component")).distinct()
+    )
+
+
+def _content(links: DataFrame) -> tuple[int, int | None]:
+    """Row count and combined hash of a set of links, to tell whether a round changed it."""
+    return tuple(links.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first())
+
+
+def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Smallest node of each node's connected group, per class.
 
     Node ids sort numbers before names, so a group's label is its smallest
-    number when it has one.
+    number when it has one. A node without edges is its own group.
     """
-    labels = nodes.select("cohort", "node", F.col("node").alias("label")).checkpoint()
-    edges = edges.checkpoint()
-    for _ in range(max_rounds):
-        la = labels.select("cohort", F.col("node").alias("a"), F.col("label").alias("la"))
-        lb = labels.select("cohort", F.col("node").alias("b"), F.col("label").alias("lb"))
-        e = edges.join(la, ["cohort", "a"]).join(lb, ["cohort", "b"]).select(
-            "cohort", "a", "b", F.least("la", "lb").alias("m")
-        )
-        offers = (
-            e.select("cohort", F.col("a").alias("node"), F.col("m").alias("label"))
-            .unionByName(e.select("cohort", F.col("b").alias("node"), F.col("m").alias("label")))
-            .unionByName(labels)
-        )
-        new = offers.groupBy("cohort", "node").agg(F.min("label").alias("label")).checkpoint()
-        changed = (
-            new.alias("n")
-            .join(labels.alias("o"), ["cohort", "node"])
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"identity groups did not settle within {max_rounds} rounds")
+    ends = [F.struct("cohort", F.col(end).alias("node")).alias(end) for end in ("a", "b")]
+    groups = linked_groups(edges.select(*ends))
+    groups = groups.select("node.cohort", "node.node", F.col("component.node").alias("label"))
+    return nodes.join(groups, ["cohort", "node"], "left").select(
+        "cohort", "node", F.coalesce("label", "node").alias("label")
+    )
 
 
 def identity_components(roster_lines: DataFrame, feed: DataFrame) -> DataFrame:

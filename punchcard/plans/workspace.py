@@ -44,6 +44,17 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared folder and return it as read back.
+
+    It cuts the lineage of steps that later ones read several times, survives
+    lost executors, and lets Spark plan the next joins by the real size.
+    """
+    path = f"{shared_folder(df.sparkSession)}/punchcard-tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class RunFolder:
     """A folder of committed tables for one job run.
 
