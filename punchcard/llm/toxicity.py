@@ -69,12 +69,14 @@ class FactorizationMachine:
 
 def train(
     texts: list[np.ndarray], labels: np.ndarray, epochs: int = 6, batch: int = 128, rate: float = 0.03, sparsity: float = 0.3,
-    pair_sparsity: float = 0.3,
+    pair_rate: float = 0.1,
 ) -> FactorizationMachine:
-    """Fit by mini-batch gradient descent (Adam) on log loss; both classes weigh the same.
+    """Fit by mini-batch gradient descent on log loss; both classes weigh the same.
 
-    Weights and vectors shrink at every step, so terms that don't earn their
-    keep end at exactly zero. A hash value in fewer than three texts stays there.
+    The first half of the epochs fits weights alone. They shrink at every
+    step, so terms that don't earn their keep end at exactly zero. The terms
+    left then get vectors, and both are fitted. A hash value in fewer than
+    three texts stays at zero.
     """
     rng = np.random.default_rng(11)
     seen = np.zeros(1 << SPACE_BITS, np.int64)
@@ -85,12 +87,14 @@ def train(
     place[known] = np.arange(1, len(known) + 1)
     size = len(known) + 1
     model = FactorizationMachine(np.zeros((size, 1 + FACTORS), np.float32), 0.0)
-    model.table[1:, 1:] = rng.normal(0, 0.05, (size - 1, FACTORS))
     share = np.clip(labels.mean(), 1e-6, 1 - 1e-6)
     weight = np.where(labels == 1, 0.5 / share, 0.5 / (1 - share))
-    shrink = rate * np.array([sparsity, *[pair_sparsity] * FACTORS], np.float32)
-    first, second, step = np.zeros_like(model.table), np.zeros_like(model.table), 0
-    for _ in range(epochs):
+    first, second, step = np.zeros(size, np.float32), np.zeros(size, np.float32), 0
+    paired = np.zeros((size, 1), bool)
+    for epoch in range(epochs):
+        if epoch == epochs // 2:
+            paired = model.table[:, :1] != 0
+            model.table[:, 1:] = rng.normal(0, 0.05, (size, FACTORS)) * paired
         order = rng.permutation(len(texts))
         for start in range(0, len(order), batch):
             picked = order[start : start + batch]
@@ -105,10 +109,11 @@ def train(
             gradient = np.stack(list(columns), axis=1).astype(np.float32)
             gradient[0] = 0
             step += 1
-            first += 0.1 * (gradient - first)
-            second += 0.01 * (np.square(gradient) - second)
-            model.table -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
-            model.table = np.sign(model.table) * np.maximum(np.abs(model.table) - shrink, 0)
+            first += 0.1 * (gradient[:, 0] - first)
+            second += 0.01 * (np.square(gradient[:, 0]) - second)
+            model.table[:, 0] -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
+            model.table[:, 0] = np.sign(model.table[:, 0]) * np.maximum(np.abs(model.table[:, 0]) - rate * sparsity, 0)
+            model.table[:, 1:] -= pair_rate * np.clip(gradient[:, 1:], -0.1, 0.1) * paired
             model.bias -= rate * error.sum()
     table = np.zeros((1 << SPACE_BITS, 1 + FACTORS), np.float32)
     table[known] = model.table[1:]
