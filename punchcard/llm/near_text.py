@@ -11,11 +11,13 @@ linked when the Jaccard similarity of their sets is at least ``percent`` / 100.
   keys are shared, so texts with no shared key leave before tables are formed.
 * **Equal sets** are one class with its smallest id from the start, so
   thousands of copies cost as much as one text.
-* **Hot tables.** A table's texts are compared with a few pivots drawn from
-  them, not with each other. That joins nearly all of a large group of near
-  copies. Texts still apart from others that were compared with the same pivot
-  are then compared directly, unless their distances to the pivot rule it out:
-  Jaccard distance is a metric, so these differ by at most the distance sought.
+* **Meeting places.** A few pivots are drawn from each table's texts. Every
+  text picks some homes among the pivots near it, by smallest hash, so texts
+  that are near each other pick the same ones. Full sets travel only to these
+  homes, and a home's texts are compared there through an inverted index of
+  their shingles. A home with many texts is cut into blocks, and every pair of
+  blocks is a task of its own. Only a group id per text leaves a task, never
+  the pairs.
 """
 
 from __future__ import annotations
@@ -33,14 +35,22 @@ from punchcard.plans.workspace import stored
 
 #: Keys in each of the two collections, and minhashes combined into a key.
 KEYS, HASHES_PER_KEY = 9, 3
-#: Pivots drawn from each table.
-PIVOTS = 4
+#: Pivots drawn from each table, homes that a text picks among them, and texts of a home in a block.
+PIVOTS, HOMES, BLOCK = 3, 6, 400
+#: Sketches hold four bits of every minhash. At a similarity of 0.8 two of them differ in 22 bits on average; a text
+#: that differs from another in more than this, 4.5 standard deviations beyond, is not compared with it.
+SKETCH_BITS = 52
 
 _RNG = np.random.default_rng(81)
 _ORDERS = _RNG.integers(0, 2**63, size=2 * KEYS * HASHES_PER_KEY, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PLACES = _RNG.integers(0, 2**63, size=64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+SKETCH = ["s0", "s1", "s2", "s3"]
+#: What is known of a text beside its id.
+TRAITS = ["n_shingles", *SKETCH]
+
+
 def shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each text's runs of ``words`` words, and the offsets of each text's runs.
 
@@ -78,11 +88,13 @@ def _signatures(words: int):
                     mixes.append(np.bitwise_xor.reduce(mix(own)))
                 filled = np.flatnonzero(np.diff(offsets))
                 keys = np.zeros((part.num_rows, 2 * KEYS), np.uint64)
+                sketch = np.zeros((part.num_rows, 4), np.uint64)
                 if len(filled):
                     starts = offsets[:-1][filled]
                     for i, order in enumerate(_ORDERS):
                         low = np.minimum.reduceat(found * order, starts)
                         keys[filled, i // HASHES_PER_KEY] += low * _PLACES[i % HASHES_PER_KEY]
+                        sketch[filled, i % 4] = sketch[filled, i % 4] << np.uint64(4) | low & np.uint64(15)
                 flat = pa.array(mix(keys).view(np.int64).ravel())
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -91,8 +103,9 @@ def _signatures(words: int):
                         pa.array(np.array(sums, np.uint64).view(np.int64)),
                         pa.array(np.array(mixes, np.uint64).view(np.int64)),
                         pa.ListArray.from_arrays(pa.array(np.arange(part.num_rows + 1) * 2 * KEYS, pa.int32()), flat),
+                        *map(pa.array, sketch.view(np.int64).T),
                     ],
-                    ["doc_id", "n_shingles", "set_sum", "set_mix", "keys"],
+                    ["doc_id", "n_shingles", "set_sum", "set_mix", "keys", *SKETCH],
                 )
 
     return run
@@ -111,52 +124,65 @@ def _sets(words: int):
     return run
 
 
-def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Exact shared and joint sizes of the two sets of each pair."""
-    for batch in batches:
-        shared, joint = [], []
-        for x, y in zip(batch.column("hashes_a"), batch.column("hashes_b"), strict=True):
-            a, b = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-            both = np.concatenate((a, b))
-            both.sort()
-            common = int(np.count_nonzero(both[1:] == both[:-1]))
-            shared.append(common)
-            joint.append(len(both) - common)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("a"), batch.column("b"), pa.array(shared, pa.int64()), pa.array(joint, pa.int64())],
-            ["a", "b", "shared", "joint"],
-        )
-
+def _joined(percent: int):
+    """Which texts of a group hang together: each linked text with the smallest id that it reaches within the group."""
+
+    def run(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks()
+        ids, side = group.column("doc_id").to_numpy(), group.column("side").to_numpy()
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in group.column("hashes")]
+        sizes = np.array([len(x) for x in sets])
+        every, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+        order = np.argsort(every, kind="stable")
+        holders = owner[order]
+        edges = np.flatnonzero(np.concatenate(([True], every[order][1:] != every[order][:-1], [True])))
+        run_of = np.empty(len(every), np.int64)
+        run_of[order] = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
+        bounds = np.concatenate(([0], np.cumsum(sizes)))
+        crossing = group.column("low")[0].as_py() != group.column("high")[0].as_py()
+        linked = np.zeros((len(ids), len(ids)), bool)
+        for i in range(len(ids)):
+            runs = run_of[bounds[i] : bounds[i + 1]]
+            starts, counts = edges[runs], edges[runs + 1] - edges[runs]
+            steps = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            shared = np.bincount(holders[np.repeat(starts, counts) + steps], minlength=len(ids))
+            linked[i] = shared * 100 >= (sizes[i] + sizes - shared) * percent
+            if crossing:
+                linked[i] &= side != side[i]
+        low, now = None, ids.copy()
+        while low is None or (now != low).any():
+            low = now
+            now = np.minimum(low, np.where(linked, low[None, :], np.iinfo(np.int64).max).min(axis=1))
+        hit = low != ids
+        return pa.table({"a": ids[hit], "b": low[hit]})
 
-def _near_size(n: str, m: str, percent: int) -> Column:
-    """Whether sets of these sizes can be similar enough at all."""
-    return F.least(n, m) * 100 >= F.greatest(n, m) * percent
+    return run
 
 
-def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` with the exact overlap of their sets."""
-    b = sets.select(F.col("doc_id").alias("b"), F.col("hashes").alias("hashes_b"))
-    a = sets.select(F.col("doc_id").alias("a"), F.col("hashes").alias("hashes_a"))
-    both = pairs.select("a", "b").join(b, "b").join(a, "a").select("a", "b", "hashes_a", "hashes_b")
-    return both.mapInArrow(_overlaps, "a long, b long, shared long, joint long")
+def _may_be_near(x: str, y: str, percent: int) -> Column:
+    """Whether two texts, given by columns with their traits, can be similar enough by size and sketch."""
+    sizes = F.col(f"{x}.n_shingles"), F.col(f"{y}.n_shingles")
+    differing = sum(F.bit_count(F.col(f"{x}.{s}").bitwiseXOR(F.col(f"{y}.{s}"))) for s in SKETCH)
+    return (F.least(*sizes) * 100 >= F.greatest(*sizes) * percent) & (differing <= SKETCH_BITS)
 
 
 def _tables(classes: DataFrame) -> DataFrame:
-    """One row per table and class that may meet another there: ``bucket``, ``doc_id``, ``n_shingles``."""
-    keys = classes.select("doc_id", "n_shingles", F.posexplode("keys").alias("place", "key"))
+    """One row per table and class that may meet another there: ``bucket``, ``doc_id`` and ``traits``."""
+    keys = classes.select("doc_id", F.posexplode("keys").alias("place", "key"))
     shared = keys.groupBy("place", "key").agg(F.count("*").alias("texts")).where("texts > 1").select("place", "key")
     own = F.struct("place", "key")
     sides = (
         keys.join(shared, ["place", "key"])
-        .groupBy("doc_id", "n_shingles")
+        .groupBy("doc_id")
         .agg(
             F.collect_list(F.when(F.col("place") < KEYS, own)).alias("first"),
             F.collect_list(F.when(F.col("place") >= KEYS, own)).alias("second"),
         )
     )
-    first = sides.select("doc_id", "n_shingles", "second", F.explode("first").alias("x"))
-    return first.select("doc_id", "n_shingles", "x", F.explode("second").alias("y")).select(
-        F.xxhash64("x", "y").alias("bucket"), "doc_id", "n_shingles"
+    traits = classes.select("doc_id", F.struct(*TRAITS).alias("traits"))
+    first = sides.join(traits, "doc_id").select("doc_id", "traits", "second", F.explode("first").alias("x"))
+    return first.select("doc_id", "traits", "x", F.explode("second").alias("y")).select(
+        F.xxhash64("x", "y").alias("bucket"), "doc_id", "traits"
     )
 
 
@@ -172,7 +198,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where(F.col("doc_id").isNotNull())
     signed = stored(
         texts.mapInArrow(
-            _signatures(shingle_words), "doc_id long, n_shingles long, set_sum long, set_mix long, keys array<long>"
+            _signatures(shingle_words),
+            "doc_id long, n_shingles long, set_sum long, set_mix long, keys array<long>, s0 long, s1 long, s2 long, s3 long",
         )
     )
     same_set = ["n_shingles", "set_sum", "set_mix"]
@@ -180,35 +207,33 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     one_each = signed.join(classes, [*same_set, "doc_id"], "left_semi").dropDuplicates(["doc_id"])
 
     tables = _tables(one_each)
-    drawn = [
-        F.min(F.struct(F.xxhash64("doc_id", F.lit(i)), F.col("doc_id").alias("id"), F.col("n_shingles").alias("n")))
-        for i in range(PIVOTS)
-    ]
-    pivots = tables.groupBy("bucket").agg(F.count("*").alias("texts"), F.array_distinct(F.array(*[
-        F.struct(d["id"].alias("id"), d["n"].alias("n")) for d in drawn
-    ])).alias("pivots")).where("texts > 1").drop("texts")
-    with_pivot = stored(
-        tables.join(pivots, "bucket")
-        .select("doc_id", "n_shingles", F.explode("pivots").alias("pivot"))
-        .where(F.col("doc_id") != F.col("pivot.id"))
-        .select(F.col("pivot.id").alias("a"), F.col("doc_id").alias("b"), F.col("n_shingles").alias("n"), F.col("pivot.n").alias("n_pivot"))
-        .distinct()
+    text = F.struct("doc_id", "traits")
+    drawn = [F.min(F.struct(F.xxhash64("doc_id", F.lit(i)), text.alias("text"))) for i in range(PIVOTS)]
+    pivots = tables.groupBy("bucket").agg(
+        F.count("*").alias("texts"), F.array_distinct(F.array(*[d["text"] for d in drawn])).alias("pivots")
     )
-    needed = with_pivot.select(F.col("a").alias("doc_id")).unionByName(with_pivot.select(F.col("b").alias("doc_id"))).distinct()
-    sets = stored(
-        texts.join(needed, "doc_id", "left_semi")
-        .mapInArrow(_sets(shingle_words), "doc_id long, hashes binary")
-        .dropDuplicates(["doc_id"])
+    pairs = tables.join(pivots.where("texts > 1"), "bucket").select("doc_id", "traits", F.explode("pivots").alias("pivot"))
+    pairs = pairs.select(
+        F.col("pivot.doc_id").alias("a"), F.col("doc_id").alias("b"), "traits", F.col("pivot.traits").alias("of_pivot")
     )
-    is_link = F.col("shared") * 100 >= F.col("joint") * percent
-    tried = stored(
-        with_pivot.join(_compared(with_pivot.where(_near_size("n", "n_pivot", percent)), sets), ["a", "b"], "left")
+    near = pairs.where(_may_be_near("traits", "of_pivot", percent))
+    picked = [F.min(F.struct(F.xxhash64("a", F.lit(i)), F.col("a").alias("home")))["home"] for i in range(HOMES)]
+    homes = near.groupBy(F.col("b").alias("doc_id")).agg(F.array_distinct(F.array(*picked)).alias("home"))
+    homes = stored(homes.select("doc_id", F.explode("home").alias("home")))
+    sizes = homes.groupBy("home").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("n"))
+    placed = homes.join(sizes.where("n > 1"), "home").select(
+        "doc_id", "home", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int").alias("side"),
+        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
     )
-    links = tried.where(is_link).select("a", "b")
-    groups = stored(linked_groups(links))
-
-    rest = stored(_compared(_still_apart(tried, groups, percent), sets).where(is_link).select("a", "b"))
-    final = linked_groups(links.unionByName(rest)) if rest.take(1) else groups
+    placed = stored(placed)
+    sets = texts.join(placed.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(
+        _sets(shingle_words), "doc_id long, hashes binary"
+    )
+    groups = placed.join(sets.dropDuplicates(["doc_id"]), "doc_id").select(
+        "home", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"), "side", "doc_id", "hashes"
+    )
+    links = groups.groupBy("home", "low", "high").applyInArrow(_joined(percent), "a long, b long")
+    final = linked_groups(links)
 
     group_of = final.select(F.col("node").alias("class_id"), "component")
     members = signed.join(classes.withColumnRenamed("doc_id", "class_id"), same_set, "left")
@@ -217,33 +242,3 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
         "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
     )
 
-
-def _still_apart(tried: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs compared with the same pivot, in different groups, that may still be similar enough.
-
-    Around each pivot the largest group is taken as joined; every text outside
-    it is paired with the texts of other groups.
-    """
-    group_of = groups.select(F.col("node").alias("b"), "component")
-    distance = 1 - F.col("shared") / F.col("joint")
-    around = tried.join(group_of, "b", "left").select(
-        F.col("a").alias("pivot"), F.col("b").alias("id"), "n", distance.alias("away"),
-        F.coalesce("component", "b").alias("component"),
-    )
-    sizes = around.groupBy("pivot", "component").agg(F.count("*").alias("texts"))
-    main = sizes.groupBy("pivot").agg(
-        F.max(F.struct("texts", "component"))["component"].alias("main"), F.count("*").alias("parts")
-    ).where("parts > 1").drop("parts")
-    around = around.join(main, "pivot")
-    out = around.where("component != main").alias("x")
-    other = around.alias("y")
-    reach = 1 - percent / 100 + 1e-9
-    may_link = (
-        (F.col("x.component") != F.col("y.component"))
-        & ((F.col("y.component") == F.col("y.main")) | (F.col("x.id") < F.col("y.id")))
-        & _near_size("x.n", "y.n", percent)
-        & F.coalesce(F.abs(F.col("x.away") - F.col("y.away")) <= reach, F.lit(True))
-    )
-    return out.join(other, (F.col("x.pivot") == F.col("y.pivot")) & may_link).select(
-        F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")
-    ).distinct()
