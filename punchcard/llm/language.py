@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from punchcard.llm.hashed_words import slices, text_bytes
 
 #: Bytes in a window, units per direction, and windows that a worker reads side by side.
-WINDOW, UNITS, ABREAST = 64, 8, 2048
+WINDOW, UNITS, ABREAST = 64, 8, 1024
 #: Training windows: about so many texts of each language, and so many windows from each.
 SAMPLE_TEXTS, SAMPLE_WINDOWS = 1_500, 4
 
@@ -33,23 +33,26 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Direction:
-    """Gated recurrent units reading one way: input weights per byte, and recurrent weights, for three gates."""
+    """Gated recurrent units reading one way: input weights per byte, and recurrent weights, for three gates.
+
+    Arrays have a row per unit and a column per window, so that each gate is one contiguous block.
+    """
 
     of_byte: np.ndarray
     recurrent: np.ndarray
 
     def states(self, steps: np.ndarray, keep: list | None = None) -> np.ndarray:
         """States after each row of ``steps``, an array of bytes with a column per window."""
-        h = self.recurrent.shape[0]
-        state = np.zeros((steps.shape[1], h), self.recurrent.dtype)
-        out = np.empty((*steps.shape, h), state.dtype)
+        h = self.recurrent.shape[1]
+        state = np.zeros((h, steps.shape[1]), np.float32)
+        out = np.empty((len(steps), *state.shape), np.float32)
         for t, at in enumerate(steps):
-            own, past = self.of_byte[at], state @ self.recurrent
-            gates = _sigmoid(own[:, : 2 * h] + past[:, : 2 * h])
-            update, reset = gates[:, :h], gates[:, h:]
-            new = np.tanh(own[:, 2 * h :] + reset * past[:, 2 * h :])
+            own, past = self.of_byte.take(at, axis=1), self.recurrent @ state
+            gates = _sigmoid(own[: 2 * h] + past[: 2 * h])
+            update, reset = gates[:h], gates[h:]
+            new = np.tanh(own[2 * h :] + reset * past[2 * h :])
             if keep is not None:
-                keep.append((state, update, reset, new, past[:, 2 * h :]))
+                keep.append((state, update, reset, new, past[2 * h :]))
             state = new + update * (state - new)
             out[t] = state
         return out
@@ -64,10 +67,10 @@ class Direction:
             d_new = d * (1 - update) * (1 - new * new)
             d_update = d * (state - new) * update * (1 - update)
             d_reset = d_new * past * reset * (1 - reset)
-            d_past = np.concatenate((d_update, d_reset, d_new * reset), axis=1)
-            np.add.at(of_byte, steps[t], np.concatenate((d_update, d_reset, d_new), axis=1))
-            recurrent += state.T @ d_past
-            later = d * update + d_past @ self.recurrent.T
+            d_past = np.concatenate((d_update, d_reset, d_new * reset))
+            of_byte += np.concatenate((d_update, d_reset, d_new)) @ (steps[t][:, None] == np.arange(256)).astype(np.float32)
+            recurrent += d_past @ state.T
+            later = d * update + self.recurrent.T @ d_past
         return of_byte, recurrent
 
 
@@ -85,8 +88,8 @@ class LanguageNetwork:
     def fresh(cls, languages: list[str], units: int = UNITS, seed: int = 7) -> LanguageNetwork:
         rng = np.random.default_rng(seed)
         draw = lambda *shape, scale: rng.normal(0, scale, shape).astype(np.float32)
-        way = lambda: Direction(draw(256, 3 * units, scale=0.3), draw(units, 3 * units, scale=units**-0.5))
-        return cls(way(), way(), draw(2 * units, len(languages), scale=0.3), np.zeros(len(languages), np.float32), languages)
+        way = lambda: Direction(draw(3 * units, 256, scale=0.3), draw(3 * units, units, scale=units**-0.5))
+        return cls(way(), way(), draw(len(languages), 2 * units, scale=0.3), np.zeros((len(languages), 1), np.float32), languages)
 
     def weights(self) -> list[np.ndarray]:
         return [self.forwards.of_byte, self.forwards.recurrent, self.backwards.of_byte, self.backwards.recurrent, self.output, self.bias]
@@ -94,11 +97,12 @@ class LanguageNetwork:
     def positions(self, steps: np.ndarray, kept: tuple[list, list] | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Language probabilities at every position of the windows in the columns of ``steps``, and the joined states."""
         ahead, back = kept or (None, None)
-        states = np.concatenate((self.forwards.states(steps, ahead), self.backwards.states(steps[::-1], back)[::-1]), axis=2)
-        odds = states @ self.output + self.bias
-        odds -= odds.max(axis=2, keepdims=True)
+        states = np.concatenate((self.forwards.states(steps, ahead), self.backwards.states(steps[::-1], back)[::-1]), axis=1)
+        odds = self.output @ states + self.bias
+        odds -= odds.max(axis=1, keepdims=True)
         np.exp(odds, out=odds)
-        return odds / odds.sum(axis=2, keepdims=True), states
+        odds /= odds.sum(axis=1, keepdims=True)
+        return odds, states
 
     def of_texts(self, texts: pa.Array) -> np.ndarray:
         """Mean language probabilities over all bytes of each text; zeros for a text without bytes."""
@@ -107,8 +111,8 @@ class LanguageNetwork:
         for start in range(0, len(windows), ABREAST):
             part = slice(start, start + ABREAST)
             found, _ = self.positions(windows[part].T)
-            found *= (np.arange(WINDOW)[:, None] < lengths[part])[:, :, None]
-            np.add.at(total, owner[part], found.sum(axis=0))
+            found *= (np.arange(WINDOW)[:, None] < lengths[part])[:, None, :]
+            np.add.at(total, owner[part], found.sum(axis=0).T)
         return total / np.maximum(np.bincount(owner, lengths, len(texts)), 1)[:, None]
 
 
@@ -125,7 +129,7 @@ def windows_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.where(np.arange(WINDOW) < lengths[:, None], padded[np.minimum(at, len(raw))], np.uint8(0)), lengths, owner
 
 
-def train(windows: np.ndarray, classes: np.ndarray, languages: list[str], steps: int = 300, batch: int = 384, rate: float = 0.02) -> LanguageNetwork:
+def train(windows: np.ndarray, classes: np.ndarray, languages: list[str], steps: int = 200, batch: int = 256, rate: float = 0.02) -> LanguageNetwork:
     """Fit by Adam on the log loss of every position; languages are drawn equally often."""
     model, rng = LanguageNetwork.fresh(languages), np.random.default_rng(5)
     chance = (1 / np.bincount(classes, minlength=len(languages))[classes]).astype(float)
@@ -135,14 +139,14 @@ def train(windows: np.ndarray, classes: np.ndarray, languages: list[str], steps:
         picked = rng.choice(len(windows), batch, p=chance / chance.sum())
         at, kept = windows[picked].T, ([], [])
         found, states = model.positions(at, kept)
-        found[:, np.arange(batch), classes[picked]] -= 1
-        error = found * (at != 0)[:, :, None] / at.size
-        of_states = error @ model.output.T
-        units = model.forwards.recurrent.shape[0]
+        found[:, classes[picked], np.arange(batch)] -= 1
+        error = found * ((at != 0)[:, None, :] / np.float32(at.size))
+        of_states = model.output.T @ error
+        units = model.forwards.recurrent.shape[1]
         slopes = [
-            *model.forwards.gradients(at, kept[0], of_states[:, :, :units]),
-            *model.backwards.gradients(at[::-1], kept[1], of_states[::-1, :, units:]),
-            np.einsum("tbs,tbc->sc", states, error), error.sum(axis=(0, 1)),
+            *model.forwards.gradients(at, kept[0], of_states[:, :units]),
+            *model.backwards.gradients(at[::-1], kept[1], of_states[::-1, units:]),
+            (error @ states.transpose(0, 2, 1)).sum(axis=0), error.sum(axis=(0, 2))[:, None],
         ]
         size = min(1.0, 1.0 / (1e-12 + np.sqrt(sum(float(np.square(s).sum()) for s in slopes))))
         now = rate * (1 - step / (steps + 1))
