@@ -17,8 +17,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from punchcard.plans.workspace import stored
+
 #: Rows that one task orders at a time.
-BUCKET_ROWS = 20_000
+BUCKET_ROWS = 5_000
 #: A document above this part of its source is placed before the others, longest first; the end of a mix then falls between small ones.
 LARGE_PART = 200
 
@@ -72,27 +74,26 @@ def mix_plan(documents: DataFrame, **shares) -> DataFrame:
     a document. Rows without words are never taken; null sources form one
     source; equal rows are taken each for itself.
     """
-    own = [c for c in documents.columns if c not in {"size", "source_size", "target", "taken", "positions"}]
+    added = {"size", "source_size", "target", "taken", "positions"}
+    own = [c for c in documents.columns if c not in added]
     sized = documents.select(*own, word_count("text").alias("size"))
-    targets = source_targets(sized.select("source", "size"), **shares)
-    same = sized["source"].eqNullSafe(targets["source"])
-    placed = sized.join(F.broadcast(targets), same).drop(targets["source"])  # one row per source
+    # Stored, so that Spark knows its size and broadcasts it only if it is small.
+    targets = stored(source_targets(sized.select("source", "size"), **shares)).withColumnRenamed("source", "_source")
+    placed = sized.join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     draw = F.xxhash64("doc_id", "size")
     buckets = F.ceil(F.col("source_rows") / BUCKET_ROWS)
     large = F.col("size") * LARGE_PART > F.col("source_size")
-    placed = placed.withColumn("_bucket", F.when(large, F.lit(-1)).otherwise(F.pmod(draw, buckets)))
-    key = ["source", "_bucket"]
+    key = ["_key", "_bucket"]
+    placed = placed.withColumns({
+        "_key": F.coalesce(F.concat(F.lit("="), "source"), F.lit("")),
+        "_bucket": F.when(large, F.lit(-1)).otherwise(F.pmod(draw, buckets)),
+    })
     totals = placed.groupBy(*key).agg(F.sum("size").alias("_words"))
-    earlier = Window.partitionBy("source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = totals.select(
-        F.col("source").alias("_source"), F.col("_bucket").alias("_b"), F.coalesce(F.sum("_words").over(earlier), F.lit(0)).alias("_first")
-    )
+    earlier = Window.partitionBy("_key").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select(*key, F.coalesce(F.sum("_words").over(earlier), F.lit(0)).alias("_first"))
     order = Window.partitionBy(*key).orderBy(F.when(large, -F.col("size")), draw, "doc_id")
     within = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size")
-    # One row per bucket of BUCKET_ROWS documents.
-    before = placed.withColumn("_within", within).join(
-        F.broadcast(starts), F.col("source").eqNullSafe(F.col("_source")) & (F.col("_bucket") == F.col("_b"))
-    )
+    before = placed.withColumn("_within", within).join(starts, key)
     middle = F.col("_first") + F.col("_within") + F.col("size") / 2
     rounds = F.sequence(F.lit(0), F.greatest(F.ceil(F.col("target") / F.greatest("source_size", F.lit(1))), F.lit(1)).cast("int"))
     demand = F.transform(rounds, lambda i: (i * F.col("source_size") + middle) / F.col("target"))
@@ -109,7 +110,10 @@ def mix_plan(documents: DataFrame, **shares) -> DataFrame:
 
 def mixed(documents: DataFrame, **shares) -> DataFrame:
     """The mix itself: a row of ``documents`` for each copy taken, in the order of training."""
-    plan = mix_plan(documents, **shares)
-    rows = plan.select(*documents.columns, F.explode("positions").alias("_position"))
+    used = ["doc_id", "source", "text"]
+    rest = [c for c in documents.columns if c not in used]
+    plan = mix_plan(documents.select(*used, F.struct(F.lit(0), *rest).alias("_rest")), **shares)
+    rows = plan.select(*used, "_rest", F.explode("positions").alias("_position"))
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionByRange(parts, "_position").sortWithinPartitions("_position", "doc_id").drop("_position")
+    in_order = rows.repartitionByRange(parts, "_position").sortWithinPartitions("_position", "doc_id")
+    return in_order.select(*[c if c in used else F.col("_rest")[c].alias(c) for c in documents.columns])

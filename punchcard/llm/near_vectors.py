@@ -129,7 +129,7 @@ def _links(classes: DataFrame, cosine: float, pivots: int, named: int, shared: i
     described = stored(classes.mapInArrow(_named_pivots(references, min(named, len(drawn))), schema))
     lists = described.select("*", F.explode("pivots").alias("pivot"))
     blocks = lists.groupBy("label", "pivot").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    placed = lists.join(F.broadcast(blocks), ["label", "pivot"]).withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
+    placed = lists.join(stored(blocks), ["label", "pivot"]).withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     pairs = placed.select("*", other).select(
         "label", "pivot", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
