@@ -307,11 +307,15 @@ def repeated_deliveries(feed: DataFrame) -> DataFrame:
     )
 
 
-def late_records(distinct: DataFrame) -> DataFrame:
+def after_week() -> Column:
     """Records received at or after the Monday that follows their punch's week."""
+    return F.col("received_at") >= F.date_add(week_monday("punch_ts"), 7).cast("timestamp_ntz")
+
+
+def late_records(distinct: DataFrame) -> DataFrame:
+    """Distinct records that reached the feed after their week, with the delay."""
     week = week_monday("punch_ts")
-    next_monday = F.date_add(week, 7).cast("timestamp_ntz")
-    return distinct.where(F.col("received_at") >= next_monday).select(
+    return distinct.where(after_week()).select(
         "punch_id",
         "cohort",
         "student_no",

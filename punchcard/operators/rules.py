@@ -21,8 +21,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_INLINE_RULES = 1440
-
 # The default study periods: period, label, start minute, end minute, least minutes.
 DEFAULT_RULES = (
     ("morning", "早自习", 360, 720, 45),
@@ -51,13 +49,7 @@ class Rules:
 
     @staticmethod
     def from_table(rules_df: DataFrame) -> "Rules":
-        rows = (
-            rules_df.select("period", "label", "start_minute", "end_minute", "min_minutes")
-            .limit(MAX_INLINE_RULES + 1)
-            .collect()
-        )
-        if len(rows) > MAX_INLINE_RULES:
-            raise ValueError(f"more than {MAX_INLINE_RULES} study rules")
+        rows = rules_df.select("period", "label", "start_minute", "end_minute", "min_minutes").collect()
         out = Rules(tuple(sorted((Rule(*r) for r in rows), key=lambda r: r.start_minute)))
         out.validate()
         return out

@@ -164,7 +164,8 @@ def repeated_deliveries(spark: SparkSession, base: str) -> DataFrame:
 
 def late_records(spark: SparkSession, base: str) -> DataFrame:
     """Records that reached the feed after their week had ended."""
-    return analytics.late_records(distinct_punches(spark, base))
+    late = tables.punch_log(spark, base).where(analytics.after_week())
+    return analytics.late_records(feed.distinct_punches(late))
 
 
 def manual_entry_share(spark: SparkSession, base: str) -> DataFrame:
@@ -174,7 +175,8 @@ def manual_entry_share(spark: SparkSession, base: str) -> DataFrame:
 
 def late_punch_drops(spark: SparkSession, base: str) -> DataFrame:
     """Records more than 48 hours late, which live totals leave out."""
-    return analytics.late_punch_drops(distinct_punches(spark, base))
+    late = tables.punch_log(spark, base).where(analytics.too_late())
+    return analytics.late_punch_drops(feed.distinct_punches(late))
 
 
 def feed_lag_quantiles(spark: SparkSession, base: str) -> DataFrame:
@@ -205,20 +207,24 @@ def _present_records(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_daily_present(spark: SparkSession, base: str) -> DataFrame:
-    """Estimated distinct students present per class, day and period (HyperLogLog)."""
+    """Distinct students present per class, day and period, as a double.
+
+    A group has some dozens of students, too few for a sketch to keep its
+    error bound; they are counted exactly after a map-side distinct.
+    """
     recs = _present_records(spark, base)
     return recs.groupBy("cohort", "study_date", "period").agg(
-        F.approx_count_distinct("student_no", 0.01).cast("double").alias("present")
+        F.count_distinct("student_no").cast("double").alias("present")
     )
 
 
 def approx_weekly_active(spark: SparkSession, base: str) -> DataFrame:
-    """Estimated students with a valid session per class and week (HyperLogLog)."""
+    """Students with a valid session per class and week, as a double; counted exactly, like the daily figure."""
     sessions = sessions_of_feed(spark, base).where(F.col("is_valid"))
     return (
         sessions.withColumn("week_start", F.trunc("study_date", "week"))
         .groupBy("cohort", "week_start")
-        .agg(F.approx_count_distinct("student_no", 0.01).cast("double").alias("active"))
+        .agg(F.count_distinct("student_no").cast("double").alias("active"))
     )
 
 

@@ -261,6 +261,7 @@ def apply_feed_batch(
         credit.resolved_records(batch_records, roster, rules)
         .where(F.col("status").isNull())
         .select("cohort", "student_no", F.trunc("study_date", "week").alias("week_start"))
+        .where(F.col("week_start").between(F.trunc(F.lit(first_day), "week"), F.lit(last_day)))
         .distinct()
     )
     in_scope = resolved.join(touched, TOTALS_KEY, "left_semi")

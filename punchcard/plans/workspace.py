@@ -106,16 +106,14 @@ class RunFolder:
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as a new version of ``name``, commit it, and return it as read back.
 
-        Partitioned tables are range-partitioned on their partition columns
-        first: each task then holds a contiguous run of partition values and
-        writes one file per value it holds, so the file count follows the
-        data volume per value instead of tasks times values.
+        Rows of a partitioned table are first brought together by value, so
+        the file count follows the data volume per value instead of tasks
+        times values; a value with many rows is split over several tasks.
         """
         version = uuid.uuid4().hex
         path = f"{self.path}/{name}/{version}"
         if partition_by:
-            parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            writer_df = df.repartitionByRange(parts, *partition_by).sortWithinPartitions(*partition_by)
+            writer_df = df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by)
         else:
             writer_df = df
         writer = writer_df.write.mode("errorifexists")

@@ -10,6 +10,7 @@ retry simply replaces the file.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -24,11 +25,17 @@ ship_by_value(__name__)
 WRITTEN_SCHEMA = "path string, bytes long"
 
 
+def _full_uri(root: str) -> str:
+    """``file:/folder``, as Spark may name a local folder, with the slashes that a URI needs."""
+    return re.sub(r"^file:/(?!//)/*", "file:///", root)
+
+
 def _writer(root: str):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs as pafs
 
-        filesystem, base = pafs.FileSystem.from_uri(root) if "://" in root else (pafs.LocalFileSystem(), root)
+        has_scheme = re.match(r"[a-z][a-z0-9+.-]*:", root)
+        filesystem, base = pafs.FileSystem.from_uri(_full_uri(root)) if has_scheme else (pafs.LocalFileSystem(), root)
         made: set[str] = set()
         for batch in batches:
             out = []

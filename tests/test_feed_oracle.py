@@ -46,10 +46,13 @@ def test_feed_query_matches_sql(spark, small, name, text):
     compare(getattr(q, name)(spark, small), text, small)
 
 
-@pytest.mark.parametrize("name,text", CASES[:8], ids=[c[0] for c in CASES[:8]])
+@pytest.mark.parametrize("name,text", CASES, ids=[c[0] for c in CASES])
 def test_feed_query_matches_sql_on_odd_rows(spark, odd, name, text):
     compare(getattr(q, name)(spark, odd), text, odd)
 
 
-def test_period_headcount_matches_sql_on_odd_rows(spark, odd):
-    compare(q.period_headcount(spark, odd), sql.PERIOD_HEADCOUNT_SQL, odd)
+def test_present_counts_keep_their_bound(spark, small):
+    exact = {(r.cohort, r.study_date, r.period): r.present for r in q.period_headcount(spark, small).collect()}
+    counted = q.approx_daily_present(spark, small).collect()
+    assert len(counted) == len(exact)
+    assert all(abs(r.present - exact[r.cohort, r.study_date, r.period]) <= 0.05 * exact[r.cohort, r.study_date, r.period] for r in counted)
