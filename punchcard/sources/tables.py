@@ -13,6 +13,8 @@ PUNCH_LOG = "punch_log"
 STUDENT_ROSTER = "student_roster"
 EXPORT_ROWS = "export_rows"
 STUDY_RULES = "study_rules"
+ROSTER_VERSIONS = "roster_versions"
+PROPOSED_RULES = "proposed_rules"
 
 
 def table_path(base: str, name: str) -> str:
@@ -41,3 +43,13 @@ def export_rows(spark: SparkSession, base: str) -> DataFrame:
 def study_rules(spark: SparkSession, base: str) -> DataFrame:
     """The study periods: window in minutes after midnight and least length."""
     return read_table(spark, base, STUDY_RULES)
+
+
+def roster_versions(spark: SparkSession, base: str) -> DataFrame:
+    """Parsed lines of the successive roster files of each class, with the day each was saved."""
+    return read_table(spark, base, ROSTER_VERSIONS)
+
+
+def proposed_rules(spark: SparkSession, base: str) -> DataFrame:
+    """Study rules proposed for single classes, at most one per class and period."""
+    return read_table(spark, base, PROPOSED_RULES)

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("punch_log", "student_roster", "export_rows", "study_rules")
+TABLES = ("punch_log", "student_roster", "export_rows", "study_rules", "roster_versions", "proposed_rules")
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:
