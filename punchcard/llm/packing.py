@@ -10,17 +10,33 @@ only one total per part is gathered.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from punchcard.llm.hashed_words import slices
-from punchcard.llm.tokenizing import TextEncoder
+from punchcard.llm.tokenizing import text_encoder
 from punchcard.plans.workspace import stored
 
+#: Texts that a task hands to its worker at once. Whole texts are long: thousands at once would fill an executor.
+ROWS_AT_ONCE = 1000
+
+
+@contextmanager
+def arrow_rows(spark: SparkSession, most: int) -> Iterator[None]:
+    """Within the block, jobs that run send at most ``most`` rows at once to Python."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(most))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
 
 def _tokenized(tokenizer_file: str, end_id: int):
     """Per document: its part, the ids of the part before it, their number and the ids, end id included.
@@ -29,7 +45,7 @@ def _tokenized(tokenizer_file: str, end_id: int):
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, before = TextEncoder(tokenizer_file), {}
+        encoder, before = text_encoder(tokenizer_file), {}
         narrow = max(encoder.library.get_vocab_size(with_added_tokens=True), end_id + 1) <= 1 << 16
         here = f"{TaskContext.get().partitionId():010d}"
         for batch in batches:
@@ -58,7 +74,7 @@ def _cut(length: int):
     """The pieces of each document: one for every window its ids reach into."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, ROWS_AT_ONCE) for b in batches for i in range(0, b.num_rows, ROWS_AT_ONCE)):
             rows, starts, lengths, places, ids = [], [], [], [], []
             columns = (batch.column(c).to_pylist() for c in ("place", "width"))
             for row, (place, width, own) in enumerate(zip(*columns, batch.column("ids"), strict=True)):
@@ -103,7 +119,8 @@ def pack(documents: DataFrame, tokenizer_file: str, length: int = 2048, end_id:
     kind = documents.schema["doc_id"].dataType.simpleString()
     rows = documents.select("doc_id", "text", (F.lit(None) if part is None else part).cast("string").alias("part"))
     schema = f"doc_id {kind}, part string, start long, doc_tokens long, width int, ids binary"
-    tokens = stored(rows.mapInArrow(_tokenized(tokenizer_file, end_id), schema))
+    with arrow_rows(documents.sparkSession, ROWS_AT_ONCE):
+        tokens = stored(rows.mapInArrow(_tokenized(tokenizer_file, end_id), schema))
     totals = tokens.groupBy("part").agg(F.sum("doc_tokens").alias("total"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     places = totals.select("part", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("first"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punchcard.llm.hashed_words import slices
-from punchcard.llm.tokenizing import TextEncoder
+from punchcard.llm.tokenizing import TextEncoder, text_encoder
 
 #: Entries of the broadcast table, a few megabytes.
 FREQUENT = 50_000
@@ -44,7 +44,7 @@ def _frequent_here(tokenizer_file: str):
     """Each task's own most frequent pieces; rare ones are let go whenever its table is full."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, seen = TextEncoder(tokenizer_file), Counter()
+        encoder, seen = text_encoder(tokenizer_file), Counter()
         for batch in batches:
             for text in batch.column("text"):
                 seen.update(encoder.pieces(text.as_py() or "") or ())
@@ -62,7 +62,7 @@ def frequent_pieces(documents: DataFrame, tokenizer_file: str, most: int = FREQU
     """Token counts of the ``most`` most frequent pieces of the corpus. They save time and change no result."""
     own = documents.select("text").mapInArrow(_frequent_here(tokenizer_file), "piece string, times long")
     top = own.groupBy("piece").agg(F.sum("times").alias("times")).orderBy(F.desc("times"), "piece").limit(most)
-    encoder = TextEncoder(tokenizer_file)
+    encoder = text_encoder(tokenizer_file)
     return {row.piece: len(encoder.ids(row.piece)) for row in top.collect()}
 
 
@@ -77,7 +77,7 @@ def token_counts(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     table = documents.sparkSession.sparkContext.broadcast(frequent_pieces(documents, tokenizer_file))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_file)
+        encoder = text_encoder(tokenizer_file)
         known = _Known(table.value, encoder)
         for batch in batches:
             for part in slices(batch):

@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import os
 from array import array
+from functools import lru_cache
 
 import regex
 import tiktoken
@@ -68,3 +69,9 @@ class TextEncoder:
         if self._ranked is None or "\0" in text or _SPACE_IN_RUN.search(text) or any(s in text for s in self.special):
             return None
         return text.replace(" ", "\0 ").split("\0")
+
+
+@lru_cache(maxsize=1)
+def text_encoder(tokenizer_file: str) -> TextEncoder:
+    """The encoder of this worker: tasks that follow one another in a worker load the file once."""
+    return TextEncoder(tokenizer_file)
