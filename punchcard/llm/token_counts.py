@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from punchcard.llm.hashed_words import slices
 from punchcard.llm.tokenizing import TextEncoder, text_encoder
+from punchcard.plans.workspace import stored
 
 #: Entries of the broadcast table, a few megabytes.
 FREQUENT = 50_000
@@ -59,11 +60,25 @@ def _frequent_here(tokenizer_file: str):
 
 
 def frequent_pieces(documents: DataFrame, tokenizer_file: str, most: int = FREQUENT) -> dict[str, int]:
-    """Token counts of the ``most`` most frequent pieces of the corpus. They save time and change no result."""
+    """Token counts of the corpus's most frequent pieces, ``most`` at most. They save time and change no result.
+
+    Pieces are first counted by the magnitude of their frequency, so that
+    only those of the magnitudes that fit are gathered, from however many
+    partitions.
+    """
     own = documents.select("text").mapInArrow(_frequent_here(tokenizer_file), "piece string, times long")
-    top = own.groupBy("piece").agg(F.sum("times").alias("times")).orderBy(F.desc("times"), "piece").limit(most)
+    pieces = stored(own.groupBy("piece").agg(F.sum("times").alias("times")))
+    magnitude = F.floor(F.log2("times") * 8).cast("int")
+    fits, least = 0, None
+    for size in pieces.groupBy(magnitude.alias("magnitude")).count().orderBy(F.desc("magnitude")).collect():
+        fits += size["count"]
+        if fits > most:
+            break
+        least = size["magnitude"]
+    if least is None:
+        return {}
     encoder = text_encoder(tokenizer_file)
-    return {row.piece: len(encoder.ids(row.piece)) for row in top.collect()}
+    return {row.piece: len(encoder.ids(row.piece)) for row in pieces.where(magnitude >= least).select("piece").collect()}
 
 
 def token_counts(documents: DataFrame, tokenizer_file: str) -> DataFrame:
