@@ -6,8 +6,10 @@ name equals the record's cleaned name; with no such student, or several, the
 record is set aside with the reason. Only students on the clean roster are
 credited, under their roster name.
 
-The records are labelled and filtered to the study periods before the
-de-duplication shuffle, so only in-period records travel.
+Records are first reduced to the first and last minute per number (or name),
+day and period; copies do not change those, and only this small result meets
+the roster. Records themselves are looked at once more, without copies, only
+to list those that are set aside.
 """
 
 from __future__ import annotations
@@ -30,46 +32,60 @@ from punchcard.operators.rules import Rules
 CREDITED_KEYS = ("cohort", "student_no", "name")
 
 
-def resolved_records(feed: DataFrame, roster: DataFrame, rules: Rules) -> DataFrame:
-    """In-period records, once per punch_id, with a resolved ``student_no`` and ``status``.
+def _in_period_records(feed: DataFrame, rules: Rules, *more: str) -> DataFrame:
+    """In-period records with a trimmed ``student_no``, or else a ``clean_name`` to find one by."""
+    labelled = in_period(label_minutes(feed.select("cohort", "student_no", "name", "punch_ts", *more), rules))
+    return labelled.withColumn("student_no", trimmed_or_null("student_no")).withColumn(
+        "clean_name", F.when(F.col("student_no").isNull(), clean_text("name"))
+    )
+
+
+def _resolved(rows: DataFrame, roster: DataFrame) -> DataFrame:
+    """Add the ``roster_name`` and a ``status`` to rows with a ``student_no`` or ``clean_name``.
 
-    ``status`` is null for a record credited to a roster student, otherwise
+    ``status`` is null for a row credited to a roster student, otherwise
     ``not_on_roster`` or ``shared_name`` (name matching failed) or
     ``number_not_on_roster`` (the bound number has no roster row).
     """
-    recs = feed.select("punch_id", "cohort", "student_no", "name", "punch_ts")
-    labelled = in_period(label_minutes(recs, rules)).dropDuplicates(["punch_id"])
-    labelled = labelled.withColumn("student_no", trimmed_or_null("student_no")).withColumn(
-        "clean_name", clean_text("name")
-    )
-    bound = labelled.where(F.col("student_no").isNotNull()).withColumn(
-        "match_reason", F.lit(None).cast("string")
-    )
-    unbound = match_by_name(
-        labelled.where(F.col("student_no").isNull()).drop("student_no"), roster, "clean_name"
-    ).withColumnRenamed("matched_no", "student_no")
-    resolved = bound.unionByName(unbound)
+    matched = match_by_name(rows, roster, "clean_name")
+    found = matched.withColumn(
+        "match_reason", F.when(F.col("student_no").isNull(), F.col("match_reason"))
+    ).withColumn("student_no", F.coalesce("student_no", "matched_no"))
     on_roster = roster.select("cohort", "student_no", F.col("name").alias("roster_name"))
-    joined = resolved.join(on_roster, ["cohort", "student_no"], "left")
-    return joined.withColumn(
+    return found.join(on_roster, ["cohort", "student_no"], "left").withColumn(
         "status",
-        F.when(F.col("match_reason").isNotNull(), F.col("match_reason")).when(
-            F.col("roster_name").isNull(), F.lit("number_not_on_roster")
-        ),
+        F.coalesce("match_reason", F.when(F.col("roster_name").isNull(), F.lit("number_not_on_roster"))),
+    )
+
+
+def credited_minutes(feed: DataFrame, roster: DataFrame, rules: Rules) -> DataFrame:
+    """First and last minute per credited student or name, day and period, under the roster's number and name.
+
+    A student has several rows for a session whose records carry the number
+    only in part.
+    """
+    parts = session_minutes(_in_period_records(feed, rules), ("cohort", "student_no", "clean_name"))
+    return _resolved(parts, roster).where(F.col("status").isNull()).select(
+        "cohort", "student_no", F.col("roster_name").alias("name"), "study_date", "period", "first_minute", "last_minute"
     )
 
 
-def credited_sessions(resolved: DataFrame, rules: Rules) -> DataFrame:
-    """Judged sessions of the credited records, with the roster name."""
-    credited = resolved.where(F.col("status").isNull()).select(
-        "cohort", "student_no", F.col("roster_name").alias("name"), "study_date", "minute", "period"
+def sessions_from_minutes(minutes: DataFrame, rules: Rules) -> DataFrame:
+    """Judged sessions from the rows of ``credited_minutes``."""
+    whole = minutes.groupBy(*CREDITED_KEYS, "study_date", "period").agg(
+        F.min("first_minute").alias("first_minute"), F.max("last_minute").alias("last_minute")
     )
-    bounds = bounds_from_minutes(session_minutes(credited, CREDITED_KEYS))
-    return judge(bounds, rules).select(*CREDITED_KEYS, *SESSION_COLUMNS)
+    return judge(bounds_from_minutes(whole), rules).select(*CREDITED_KEYS, *SESSION_COLUMNS)
+
+
+def credited_sessions(feed: DataFrame, roster: DataFrame, rules: Rules) -> DataFrame:
+    """Judged sessions of the feed's credited records, with the roster name."""
+    return sessions_from_minutes(credited_minutes(feed, roster, rules), rules)
 
 
-def unmatched_records(resolved: DataFrame) -> DataFrame:
-    """Records credited to nobody, with the reason, for the class to resolve."""
-    return resolved.where(F.col("status").isNotNull()).select(
+def unmatched_records(feed: DataFrame, roster: DataFrame, rules: Rules) -> DataFrame:
+    """In-period records credited to nobody, once per punch_id, with the reason, for the class to resolve."""
+    rows = _resolved(_in_period_records(feed, rules, "punch_id"), roster).where(F.col("status").isNotNull())
+    return rows.dropDuplicates(["punch_id"]).select(
         "punch_id", "cohort", "student_no", "name", "punch_ts", F.col("status").alias("reason")
     )

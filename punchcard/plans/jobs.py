@@ -13,13 +13,15 @@ covers, so a rerun replaces rather than adds. Started again with the same
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punchcard.operators import exports, feed, weekly
+from punchcard.functions.timeparts import week_monday
+from punchcard.operators import credit, exports, feed, weekly
 from punchcard.operators.roster import clean_roster
-from punchcard.operators.totals import MEASURES
+from punchcard.operators.totals import MEASURES, complete_totals, weekly_totals, with_span_weeks
 from punchcard.plans.feed_queries import load_rules, sessions_of_feed
 from punchcard.plans.workspace import RunFolder, shared_folder
 from punchcard.sinks.files import safe_name, write_files
@@ -233,39 +235,37 @@ def apply_feed_batch(
     store: TotalsStore,
     seen_records: DataFrame,
     batch_records: DataFrame,
-    roster_lines: DataFrame,
+    roster: DataFrame,
     rules,
     first_day,
     last_day,
 ) -> DataFrame:
     """Merge one batch of feed records into the stored complete weekly totals.
 
-    ``seen_records`` are all records received so far (the batch included).
-    An empty store is filled with the complete table (every roster student
-    and week of the span); afterwards only the (class, student, week) rows
-    that a credited record of the batch touches are recomputed, from the
-    seen records of those student-weeks only, and replaced.
+    ``seen_records`` are all records received so far (the batch included),
+    ``roster`` is a clean roster. An empty store is filled with the complete
+    table (every roster student and week of the span); afterwards only the
+    (class, student, week) rows that a credited record of the batch touches
+    are recomputed, from the seen records of those weeks, and replaced.
+    Weeks outside the span have no rows.
     """
-    from punchcard.operators import credit
-    from punchcard.operators.totals import complete_totals, weekly_totals, with_span_weeks
-
-    roster = clean_roster(roster_lines)
-    resolved = credit.resolved_records(seen_records, roster, rules).withColumn(
-        "week_start", F.trunc("study_date", "week")
-    )
-    if store.current() is None:
-        totals = weekly_totals(credit.credited_sessions(resolved, rules), list(credit.CREDITED_KEYS))
-        complete = complete_totals(totals, with_span_weeks(roster, first_day, last_day))
-        return store.merge(complete, complete, TOTALS_KEY)
-    touched = (
-        credit.resolved_records(batch_records, roster, rules)
-        .where(F.col("status").isNull())
-        .select("cohort", "student_no", F.trunc("study_date", "week").alias("week_start"))
-        .where(F.col("week_start").between(F.trunc(F.lit(first_day), "week"), F.lit(last_day)))
-        .distinct()
-    )
-    in_scope = resolved.join(touched, TOTALS_KEY, "left_semi")
-    totals = weekly_totals(credit.credited_sessions(in_scope, rules), list(credit.CREDITED_KEYS))
-    grid = roster.join(touched, ["cohort", "student_no"])
+    grid = with_span_weeks(roster, first_day, last_day)
+    if store.current() is not None:
+        touched = (
+            credit.credited_minutes(batch_records, roster, rules)
+            .select("cohort", "student_no", week_monday("study_date").alias("week_start"))
+            .distinct()
+        )
+        grid = grid.join(touched, TOTALS_KEY, "left_semi")
+        # The batch's days bound the records that matter, and the scan can skip the others.
+        days = batch_records.agg(F.to_date(F.min("punch_ts")).alias("first"), F.to_date(F.max("punch_ts")).alias("last")).first()
+        if days["first"] is None:
+            return store.current()
+        monday = days["first"] - timedelta(days=days["first"].weekday())
+        after = days["last"] + timedelta(days=7 - days["last"].weekday())
+        seen_records = seen_records.where(
+            (F.col("punch_ts") >= F.lit(monday).cast("timestamp_ntz")) & (F.col("punch_ts") < F.lit(after).cast("timestamp_ntz"))
+        )
+    totals = weekly_totals(credit.credited_sessions(seen_records, roster, rules), list(credit.CREDITED_KEYS))
     new = complete_totals(totals, grid)
-    return store.merge(new, new, TOTALS_KEY)
+    return store.merge(new, grid, TOTALS_KEY)

@@ -54,17 +54,9 @@ def shared_roster_names(spark: SparkSession, base: str) -> DataFrame:
     return roster.shared_names(clean_roster(spark, base))
 
 
-def _resolved(spark: SparkSession, base: str):
-    rules = load_rules(spark, base)
-    students = clean_roster(spark, base)
-    resolved = credit.resolved_records(tables.punch_log(spark, base), students, rules)
-    return rules, students, resolved
-
-
 def credited_feed_sessions(spark: SparkSession, base: str) -> DataFrame:
     """Feed sessions credited to roster students (lazily)."""
-    rules, _, resolved = _resolved(spark, base)
-    return credit.credited_sessions(resolved, rules)
+    return credit.credited_sessions(tables.punch_log(spark, base), clean_roster(spark, base), load_rules(spark, base))
 
 
 def punch_feed_weekly_job(spark: SparkSession, base: str, run_id: str | None = None) -> DataFrame:
@@ -74,12 +66,13 @@ def punch_feed_weekly_job(spark: SparkSession, base: str, run_id: str | None = N
     roster student and week with a session, and the records credited to
     nobody with the reason; returns the weekly totals as written.
     """
-    rules, _, resolved = _resolved(spark, base)
+    rules = load_rules(spark, base)
+    feed, students = tables.punch_log(spark, base), clean_roster(spark, base)
     run = RunFolder(spark, "punch_feed_weekly_job", run_id)
     sessions = run.write_once(
-        "sessions", lambda: credit.credited_sessions(resolved, rules), partition_by=["study_date"]
+        "sessions", lambda: credit.credited_sessions(feed, students, rules), partition_by=["study_date"]
     )
-    run.write_once("unmatched_records", lambda: credit.unmatched_records(resolved))
+    run.write_once("unmatched_records", lambda: credit.unmatched_records(feed, students, rules))
     return run.write_once(
         "weekly_totals", lambda: weekly_totals(sessions, list(credit.CREDITED_KEYS)).select(
             "cohort", "student_no", "name", "week_start", *MEASURES

@@ -124,11 +124,13 @@ class RunFolder:
         return self._read_back(path, df)
 
     def _commit(self, name: str, version: str, path: str) -> None:
-        record = self.spark.createDataFrame(
-            [(name, version, path, datetime.now())],
-            "table string, version string, path string, committed_at timestamp_ntz",
+        record = self.spark.range(1, numPartitions=1).select(
+            F.lit(name).alias("table"),
+            F.lit(version).alias("version"),
+            F.lit(path).alias("path"),
+            F.lit(str(datetime.now())).cast("timestamp_ntz").alias("committed_at"),
         )
-        record.coalesce(1).write.mode("append").parquet(f"{self.path}/{COMMIT_LOG}")
+        record.write.mode("append").parquet(f"{self.path}/{COMMIT_LOG}")
         if self._committed is not None:
             self._committed[name] = path
 
