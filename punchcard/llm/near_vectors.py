@@ -1,7 +1,9 @@
 """Near-duplicate embeddings by a pivot-permutation index.
 
-Reference vectors, the pivots, are drawn from the data. Every vector is
-described by its nearest pivots in order of nearness. An inverted list per
+Reference vectors, the pivots, are drawn from the data and kept apart: a drawn
+vector close to an earlier pivot is skipped, so a large group of near copies
+does not take many pivots that its members would then name at random. Every
+vector is described by its nearest pivots in order of nearness. An inverted list per
 pivot and label holds the vectors that name it; vectors near each other name
 mostly the same pivots, so pairs that share enough of them are candidates, and
 their cosine is verified in double precision.
@@ -25,6 +27,8 @@ from punchcard.plans.workspace import stored
 
 #: Pivots drawn, pivots that describe a vector, and how many of them a candidate pair shares at least.
 PIVOTS, NAMED, SHARED = 128, 8, 2
+#: Cosine to an earlier pivot from which a drawn vector is skipped, and vectors drawn for each pivot wanted.
+APART, DRAWS = 0.8, 16
 #: Vectors of one inverted list that are compared at a time.
 BLOCK = 1_000
 
@@ -39,6 +43,17 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return np.stack([np.asarray(v, np.float64) for v in column.to_pylist()]) if len(column) else np.zeros((0, 1))
 
 
+def _kept_apart(drawn: np.ndarray, pivots: int) -> np.ndarray:
+    """The first ``pivots`` of the drawn vectors that are not close to one before them."""
+    kept = drawn[:0]
+    for vector in drawn:
+        if len(kept) == pivots:
+            break
+        if not (kept @ vector >= APART).any():
+            kept = np.vstack([kept, vector])
+    return kept
+
+
 def _named_pivots(pivots: np.ndarray, named: int):
     """For each vector its nearest pivots, nearest first. Pivots of another length don't count."""
 
@@ -123,10 +138,10 @@ def near_vectors(
 
 
 def _links(classes: DataFrame, cosine: float, pivots: int, named: int, shared: int) -> DataFrame:
-    drawn = classes.orderBy(F.xxhash64("vec_id", F.lit("pivot")), "vec_id").limit(pivots).select("embedding").collect()
-    references = _unit(np.array([row.embedding for row in drawn], np.float64))
+    drawn = classes.orderBy(F.xxhash64("vec_id", F.lit("pivot")), "vec_id").limit(DRAWS * pivots).select("embedding").collect()
+    references = _kept_apart(_unit(np.array([row.embedding for row in drawn], np.float64)), pivots)
     schema = classes.select("*", F.array(F.lit(0)).alias("pivots")).schema
-    described = stored(classes.mapInArrow(_named_pivots(references, min(named, len(drawn))), schema))
+    described = stored(classes.mapInArrow(_named_pivots(references, min(named, len(references))), schema))
     lists = described.select("*", F.explode("pivots").alias("pivot"))
     blocks = lists.groupBy("label", "pivot").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     placed = lists.join(stored(blocks), ["label", "pivot"]).withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
@@ -136,5 +151,5 @@ def _links(classes: DataFrame, cosine: float, pivots: int, named: int, shared: i
         "vec_id", "copies", F.col("block").alias("side"), "embedding", "pivots",
     )
     return pairs.groupBy("label", "pivot", "low", "high").applyInArrow(
-        _block_links(cosine, shared, len(drawn)), "vec_id long, links long, low long"
+        _block_links(cosine, shared, len(references)), "vec_id long, links long, low long"
     )

@@ -119,6 +119,19 @@ def test_near_vectors(vectors):
     assert all(got[r.vec_id].n_links <= n for r, n in zip(rows, linked.sum(axis=1), strict=True))
 
 
+def test_near_vectors_in_a_dense_group(spark):
+    """A third of the vectors, all made up for the test, are near copies of one."""
+    rng = np.random.default_rng(5)
+    unit = rng.normal(size=(3_000, 64))
+    unit[::3] = unit[0] + rng.normal(0, 0.25, (1_000, 64))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    linked = int((unit @ unit.T >= 0.93).sum()) - len(unit)
+    assert linked > 100_000
+    rows = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(unit)], "vec_id long, embedding array<double>, label int")
+    found = near_vectors.near_vectors(rows).agg(F.sum("n_links")).first()[0]
+    assert 0.98 * linked <= found <= linked
+
+
 def test_nearest_codes(vectors):
     rows = vectors.orderBy("vec_id").collect()
     ids, bits = np.array([r.vec_id for r in rows]), np.array([r.embedding for r in rows]) > 0
