@@ -12,9 +12,8 @@ linked when the Jaccard similarity of their sets is at least ``percent`` / 100.
 * **Equal sets** are one class with its smallest id from the start, so
   thousands of copies cost as much as one text.
 * **Meeting places.** A few pivots are drawn from each table's texts. Every
-  text picks some homes among the pivots near it, by smallest hash, so texts
-  that are near each other pick the same ones. Full sets travel only to these
-  homes, and a home's texts are compared there through an inverted index of
+  pivot near a text is a home of it, so texts that met in a table also meet at
+  the table's pivots near both. Full sets travel only to these homes, and a home's texts are compared there through an inverted index of
   their shingles. A home with many texts is cut into blocks, and every pair of
   blocks is a task of its own. Only a group id per text leaves a task, never
   the pairs.
@@ -35,8 +34,8 @@ from punchcard.plans.workspace import stored
 
 #: Keys in each of the two collections, and minhashes combined into a key.
 KEYS, HASHES_PER_KEY = 9, 3
-#: Pivots drawn from each table, homes that a text picks among them, and texts of a home in a block.
-PIVOTS, HOMES, BLOCK = 3, 6, 400
+#: Pivots drawn from each table, and texts of a home in a block.
+PIVOTS, BLOCK = 3, 400
 #: Sketches hold four bits of every minhash. At a similarity of 0.8 two of them differ in 22 bits on average; a text
 #: that differs from another in more than this, 4.5 standard deviations beyond, is not compared with it.
 SKETCH_BITS = 52
@@ -217,9 +216,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
         F.col("pivot.doc_id").alias("a"), F.col("doc_id").alias("b"), "traits", F.col("pivot.traits").alias("of_pivot")
     )
     near = pairs.where(_may_be_near("traits", "of_pivot", percent))
-    picked = [F.min(F.struct(F.xxhash64("a", F.lit(i)), F.col("a").alias("home")))["home"] for i in range(HOMES)]
-    homes = near.groupBy(F.col("b").alias("doc_id")).agg(F.array_distinct(F.array(*picked)).alias("home"))
-    homes = stored(homes.select("doc_id", F.explode("home").alias("home")))
+    homes = stored(near.select(F.col("b").alias("doc_id"), F.col("a").alias("home")).distinct())
     sizes = homes.groupBy("home").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("n"))
     placed = homes.join(sizes.where("n > 1"), "home").select(
         "doc_id", "home", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int").alias("side"),

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from punchcard.llm import hamming_search, licenses, near_vectors, queries
+from punchcard.llm import hamming_search, licenses, near_text, near_vectors, queries
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -49,6 +49,19 @@ def test_near_duplicate_documents(spark, small, texts):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), expected[i]) for i in texts}
 
 
+@pytest.mark.parametrize("common", [65, 50])
+def test_near_copies_within_a_template(spark, common):
+    """Texts made up for the test: all share ``common`` of their 100 words, and each has one near copy."""
+    template, rows = [f"t{i}" for i in range(common)], []
+    for i in range(0, 6_000, 2):
+        own = [f"w{i}x{k}" for k in range(100 - common)]
+        rows += [(i, " ".join(template + own)), (i + 1, " ".join(template + own[9:] + [f"v{i}x{k}" for k in range(9)]))]
+    found = near_text.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=1)
+    of = {r.doc_id: r.component_id for r in found.collect()}
+    assert all(c in (i, i - 1) for i, c in of.items())
+    assert sum(of[i + 1] == i for i in range(0, 6_000, 2)) >= 0.985 * 3_000
+
+
 def test_boilerplate_lines(spark, small, texts):
     sites, first = defaultdict(set), {}
     for i, row in sorted(texts.items()):
