@@ -20,21 +20,46 @@ from pyspark.sql import DataFrame
 
 from punchcard.llm.hashed_words import slices
 
-#: License identifiers and the notices that announce them in texts.
+#: License identifiers, the notices that announce them in texts, and the phrases that tell the license from others.
 NOTICES = (
-    ("MIT", "Released under the MIT License."),
+    ("MIT", "Released under the MIT License.", "mit"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files (the Software), to deal in the Software without restriction"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-                "Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("ISC", "Released under the ISC License.", "isc"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("BSD", "Released under the BSD License.", "bsd"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
             "the following conditions are met"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0.", "apache license", "2 0"),
+    ("MPL-2.0", "Licensed under the Mozilla Public License, version 2.0.", "mozilla public license", "2 0"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "mozilla public license", "2 0"),
+    *(
+        (license_id, notice, f"gnu {name}general public license".lower(), f"version {version}".replace(".", " "))
+        for license_id, name, version in (
+            ("GPL-2.0", "", "2"), ("GPL-3.0", "", "3"), ("LGPL-2.1", "Lesser ", "2.1"), ("LGPL-3.0", "Lesser ", "3"),
+            ("AGPL-3.0", "Affero ", "3"),
+        )
+        for notice in (
+            f"This work is licensed under the GNU {name}General Public License, version {version}.",
+            f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name}General "
+            f"Public License as published by the Free Software Foundation, either version {version} of the License",
+            f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name}General "
+            f"Public License version {version} as published by the Free Software Foundation",
+        )
+    ),
+    *(
+        (f"CC-{short.replace(' ', '-')}-4.0", notice, phrase)
+        for short, name in (
+            ("BY", "Attribution"), ("BY SA", "Attribution-ShareAlike"), ("BY NC", "Attribution-NonCommercial"),
+            ("BY ND", "Attribution-NoDerivatives"), ("BY NC SA", "Attribution-NonCommercial-ShareAlike"),
+            ("BY NC ND", "Attribution-NonCommercial-NoDerivatives"),
+        )
+        for notice, phrase in (
+            (f"This work is licensed under a Creative Commons {name} 4.0 International License.", f"{name} 4 0".lower().replace("-", " ")),
+            (f"Licensed under CC {short} 4.0.", f"cc {short} 4 0".lower()),
+        )
+    ),
 )
 
 _WORD = re.compile(r"\w+")
@@ -77,29 +102,35 @@ def _longest_increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out[::-1]
 
 
+def _holds(words: list[str], phrase: list[str]) -> bool:
+    return any(words[i : i + len(phrase)] == phrase for i in range(len(words) - len(phrase) + 1))
+
+
 class _Notice:
-    def __init__(self, license_id: str, text: str, coverage: float):
+    def __init__(self, license_id: str, text: str, *phrases: str, coverage: float):
         self.license_id, self.words, self.coverage = license_id, _WORD.findall(text.lower()), coverage
+        self.phrases = [phrase.split() for phrase in phrases]
         by_length = sorted(set(self.words), key=lambda w: (-len(w), w))
         # Enough of the notice's words that at least one of them must be present at the coverage asked for.
         missing = int((1 - coverage) * len(self.words) + 1e-9)
-        self.marks = by_length[: missing + 1]
+        self.marks = self.phrases[0][:1] if phrases else by_length[: missing + 1]
+        self.places = {m: [i for i, w in enumerate(self.words) if w == m] for m in self.marks}
 
-    def best(self, words: list[str]) -> tuple[float, int, int] | None:
-        """Highest coverage over the stretches around this notice's marks, with the stretch's first and last word."""
-        marks, reach, best, done = set(self.marks), len(self.words) + len(self.words) // 4 + 1, None, -1
-        for at in (i for i, w in enumerate(words) if w in marks):
+    def stretches(self, words: list[str]) -> Iterator[tuple[float, int, int]]:
+        """Coverage, first and last word of each stretch around this notice's marks that reaches the coverage."""
+        slack, done = len(self.words) // 2 + 1, -1
+        for at in (i for i, w in enumerate(words) if w in self.places):
             if at < done:
                 continue
-            start = max(0, at - reach)
-            pairs = alignment(words[start : at + reach], self.words)
-            pairs = self._tight(pairs)
+            places = self.places[words[at]]
+            start = max(0, at - places[-1] - slack)
+            pairs = self._tight(alignment(words[start : at - places[0] + len(self.words) + slack], self.words))
             share = len(pairs) / len(self.words)
             if share >= self.coverage:
-                done = start + pairs[-1][0] + 1
-                if best is None or share > best[0]:
-                    best = (share, start + pairs[0][0], start + pairs[-1][0])
-        return best
+                first, last = start + pairs[0][0], start + pairs[-1][0]
+                if all(_holds(words[first : last + 1], phrase) for phrase in self.phrases):
+                    done = last + 1
+                    yield share, first, last
 
     def _tight(self, pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
         """The most pairs that lie within one and a half times the notice's length."""
@@ -123,9 +154,11 @@ def _apart(matches: list[tuple[_Notice, tuple[float, int, int]]]) -> dict[str, t
     return best
 
 
-def find_licenses(documents: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, coverage: float = 0.8) -> DataFrame:
+def find_licenses(documents: DataFrame, notices: tuple[tuple[str, ...], ...] = NOTICES, coverage: float = 0.8) -> DataFrame:
     """License notices in whole texts: one row per document and license found.
 
+    A notice is a license's name, its text and any phrases that must stand in
+    the match word for word, in lower case without punctuation.
     ``coverage`` is the share of the notice's words in place, ``first_word``
     and ``last_word`` bound the best match, counted in runs of letters, digits
     and underscores. Null and empty texts have no match. Repeated rows and
@@ -133,7 +166,7 @@ def find_licenses(documents: DataFrame, notices: tuple[tuple[str, str], ...] = N
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        prepared = [_Notice(license_id, text, coverage) for license_id, text in notices]
+        prepared = [_Notice(*notice, coverage=coverage) for notice in notices]
         for batch in batches:
             for part in slices(batch):
                 rows, found = [], []
@@ -141,7 +174,7 @@ def find_licenses(documents: DataFrame, notices: tuple[tuple[str, str], ...] = N
                     lower = (text.as_py() or "").lower()
                     likely = [n for n in prepared if any(mark in lower for mark in n.marks)]
                     words = _WORD.findall(lower) if likely else []
-                    best = _apart([(n, match) for n in likely if (match := n.best(words))])
+                    best = _apart([(n, match) for n in likely for match in sorted(n.stretches(words), key=lambda m: -m[0])[:1]])
                     rows += [row] * len(best)
                     found += [(name, *match) for name, match in sorted(best.items())]
                 columns = list(zip(*found, strict=True)) or [[], [], [], []]

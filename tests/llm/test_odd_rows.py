@@ -106,6 +106,24 @@ def test_licenses(docs, none):
     assert licenses.find_licenses(none).count() == 0
 
 
+def test_licenses_are_told_apart(spark):
+    texts = {
+        "Released under the BSD License.": ["BSD"],
+        "Released under the ISC License.": ["ISC"],
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+        "License as published by the Free Software Foundation; either version 2.1 of the License, or later": ["LGPL-2.1"],
+        "This work is licensed under the GNU Affero General Public License, version 3.": ["AGPL-3.0"],
+        "Licensed under the Mozilla Public License, version 2.0.": ["MPL-2.0"],
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.": ["CC-BY-ND-4.0"],
+        "Licensed under CC BY-ND 4.0.": ["CC-BY-ND-4.0"],
+        "Licensed under the MIT License.": ["MIT"],
+        "Licensed under the Apache License, Version 1.1.": [],
+    }
+    rows = licenses.find_licenses(spark.createDataFrame([(t, t) for t in texts], "doc_id string, text string")).collect()
+    assert {t: [r.license for r in rows if r.doc_id == t] for t in texts} == texts
+
+
 def test_toxicity_and_language(spark, docs, none):
     labels = spark.createDataFrame([(1, 1), (2, 0), (7, None), (99, 1), (None, 1)], "doc_id long, toxic int")
     for known in (labels, labels.limit(0)):
