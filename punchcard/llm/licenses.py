@@ -174,7 +174,7 @@ def find_licenses(documents: DataFrame, notices: tuple[tuple[str, ...], ...] = N
                     lower = (text.as_py() or "").lower()
                     likely = [n for n in prepared if any(mark in lower for mark in n.marks)]
                     words = _WORD.findall(lower) if likely else []
-                    best = _apart([(n, match) for n in likely for match in sorted(n.stretches(words), key=lambda m: -m[0])[:1]])
+                    best = _apart([(n, match) for n in likely for match in n.stretches(words)])
                     rows += [row] * len(best)
                     found += [(name, *match) for name, match in sorted(best.items())]
                 columns = list(zip(*found, strict=True)) or [[], [], [], []]

@@ -124,6 +124,15 @@ def test_licenses_are_told_apart(spark):
     assert {t: [r.license for r in rows if r.doc_id == t] for t in texts} == texts
 
 
+def test_every_stretch_of_a_notice_counts(spark):
+    parts = ["Licensed under CC BY-SA 4.0.", "Some words of the first part. " * 9, "Licensed under CC BY 4.0."]
+    notices = (("CC-BY-4.0", "Licensed under CC BY 4.0."), ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."))
+    for gap in (parts, parts[::2]):
+        docs = spark.createDataFrame([(1, " ".join(gap))], "doc_id long, text string")
+        for known in (notices, licenses.NOTICES):
+            assert [r.license for r in licenses.find_licenses(docs, known).collect()] == ["CC-BY-4.0", "CC-BY-SA-4.0"]
+
+
 def test_toxicity_and_language(spark, docs, none):
     labels = spark.createDataFrame([(1, 1), (2, 0), (7, None), (99, 1), (None, 1)], "doc_id long, toxic int")
     for known in (labels, labels.limit(0)):
