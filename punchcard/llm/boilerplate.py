@@ -23,13 +23,13 @@ SKETCH_SIZE = 10
 NEAR = 0.2
 
 
-def _placed_lines(documents: DataFrame, site: str, min_chars: int) -> DataFrame:
-    """Hash, site and place of each line with at least ``min_chars`` characters."""
+def _placed_lines(documents: DataFrame, site: str) -> DataFrame:
+    """Hash, site and place of each line that is not blank."""
     lines = documents.select(
         "doc_id", F.xxhash64("text").alias("text_hash"), F.xxhash64(site).alias("site"),
         F.posexplode(F.split("text", "\n")).alias("pos", "words"),
     ).withColumn("words", F.trim("words"))
-    return lines.where(F.length("words") >= min_chars).select(
+    return lines.where(F.col("words").rlike(r"\S")).select(
         F.xxhash64("words").alias("line"), "site", F.struct("doc_id", "text_hash", "pos").alias("place")
     )
 
@@ -50,15 +50,15 @@ def repeated_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     return spread.where(sure).unionByName(spread.where(~sure).join(exact, "line", "left_semi")).select("line", "first")
 
 
-def remove_boilerplate(documents: DataFrame, min_sites: int = 3, min_chars: int = 20, site: str = "source") -> DataFrame:
+def remove_boilerplate(documents: DataFrame, min_sites: int = 3, site: str = "source") -> DataFrame:
     """``documents`` without repeated lines, and ``lines_removed``, their number per document.
 
-    Lines are compared without surrounding spaces; shorter ones than
-    ``min_chars`` always stay. A text may become empty but no row is dropped.
+    Lines are compared without surrounding spaces, however short they
+    are; blank ones always stay. A text may become empty but no row is dropped.
     A null text stays null. A null site counts as one site. Rows equal in
     ``doc_id`` and text are treated alike. All other columns are kept.
     """
-    lines = _placed_lines(documents, site, min_chars)
+    lines = _placed_lines(documents, site)
     again = lines.join(repeated_lines(lines, min_sites), "line").where(F.col("place") != F.col("first"))
     drops = again.groupBy(F.col("place.doc_id").alias("_id"), F.col("place.text_hash").alias("_hash")).agg(
         F.array_sort(F.collect_set("place.pos")).alias("_drops")

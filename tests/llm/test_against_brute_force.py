@@ -73,7 +73,7 @@ def test_boilerplate_lines(spark, small, texts):
         own, kept, seen = texts[r.doc_id].text, [], set()
         for line in own.split("\n"):
             bare = line.strip(" ")
-            repeated = len(bare) >= 20 and len(sites[bare]) >= 3
+            repeated = bare.strip(" \t\r\f\v") and len(sites[bare]) >= 3
             if not repeated or (first[bare] == r.doc_id and bare not in seen):
                 kept.append(line)
             seen.add(bare)
