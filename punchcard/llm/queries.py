@@ -1,6 +1,7 @@
 """Training-data jobs over the tables of a folder: each takes ``(spark, base)`` and covers every row.
 
-``base`` holds ``documents``, ``labels`` and ``embeddings`` as Parquet. Jobs
+``base`` holds ``documents``, ``labels``, ``benchmark``, ``embeddings`` and
+``pages`` as Parquet. Jobs
 that need a tokenizer read its file from the folder in ``TOKENIZER_DIR``.
 """
 
@@ -19,6 +20,8 @@ from punchcard.llm.mixing import mix_plan
 from punchcard.llm.near_text import near_duplicates
 from punchcard.llm.near_vectors import near_vectors
 from punchcard.llm.packing import pack
+from punchcard.llm.page_text import page_texts
+from punchcard.llm.resampling import importance_draw
 from punchcard.llm.token_counts import token_counts
 from punchcard.llm.toxicity import learn_toxicity, toxicity_scores
 from punchcard.sources.tables import read_table
@@ -97,3 +100,13 @@ def packed_documents(spark: SparkSession, base: str) -> DataFrame:
     return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
+
+
+def benchmark_like_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and the tenth of the longer ones that is drawn by it."""
+    return importance_draw(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"), percent=10, least_words=20)
+
+
+def main_texts_of_pages(spark: SparkSession, base: str) -> DataFrame:
+    """The main text of every web page, without menus, adverts and other boilerplate."""
+    return page_texts(read_table(spark, base, "pages")).withColumn("n_chars", F.length("text").cast("long"))
