@@ -13,10 +13,15 @@ linked when the Jaccard similarity of their sets is at least ``percent`` / 100.
   thousands of copies cost as much as one text.
 * **Meeting places.** A few pivots are drawn from each table's texts. Every
   pivot near a text is a home of it, so texts that met in a table also meet at
-  the table's pivots near both. Full sets travel only to these homes, and a home's texts are compared there through an inverted index of
-  their shingles. A home with many texts is cut into blocks, and every pair of
-  blocks is a task of its own. Only a group id per text leaves a task, never
-  the pairs.
+  the table's pivots near both.
+* **Comparing full sets.** Each text is first compared with two pivots, the
+  nearest and the one that most of its family shares; this links most members
+  of a family. After that, full sets travel only to places
+  whose texts are still in several groups, and there the texts of the largest
+  group are compared with the others alone. Homes that overlap are one place if
+  that saves copies. Texts are compared through an inverted index of their
+  shingles, in blocks, and every pair of blocks is a task of its own. Only a
+  group id per text leaves a task, never the pairs.
 """
 
 from __future__ import annotations
@@ -140,7 +145,8 @@ def _joined(percent: int):
         bounds = np.concatenate(([0], np.cumsum(sizes)))
         crossing = group.column("low")[0].as_py() != group.column("high")[0].as_py()
         linked = np.zeros((len(ids), len(ids)), bool)
-        for i in range(len(ids)):
+        few = side == (side.min() if (side == side.min()).sum() * 2 <= len(side) else side.max())
+        for i in np.flatnonzero(few) if crossing else range(len(ids)):
             runs = run_of[bounds[i] : bounds[i + 1]]
             starts, counts = edges[runs], edges[runs + 1] - edges[runs]
             steps = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -148,6 +154,7 @@ def _joined(percent: int):
             linked[i] = shared * 100 >= (sizes[i] + sizes - shared) * percent
             if crossing:
                 linked[i] &= side != side[i]
+                linked[:, i] |= linked[i]
         low, now = None, ids.copy()
         while low is None or (now != low).any():
             low = now
@@ -158,11 +165,15 @@ def _joined(percent: int):
     return run
 
 
+def _differing_bits(x: str, y: str) -> Column:
+    """Bits in which the sketches of two texts differ, given by columns with their traits."""
+    return sum(F.bit_count(F.col(f"{x}.{s}").bitwiseXOR(F.col(f"{y}.{s}"))) for s in SKETCH)
+
+
 def _may_be_near(x: str, y: str, percent: int) -> Column:
     """Whether two texts, given by columns with their traits, can be similar enough by size and sketch."""
     sizes = F.col(f"{x}.n_shingles"), F.col(f"{y}.n_shingles")
-    differing = sum(F.bit_count(F.col(f"{x}.{s}").bitwiseXOR(F.col(f"{y}.{s}"))) for s in SKETCH)
-    return (F.least(*sizes) * 100 >= F.greatest(*sizes) * percent) & (differing <= SKETCH_BITS)
+    return (F.least(*sizes) * 100 >= F.greatest(*sizes) * percent) & (_differing_bits(x, y) <= SKETCH_BITS)
 
 
 def _tables(classes: DataFrame) -> DataFrame:
@@ -185,6 +196,60 @@ def _tables(classes: DataFrame) -> DataFrame:
     )
 
 
+def _beside_pivots(first: DataFrame) -> DataFrame:
+    """Places where each text meets its home's pivot alone: the pivot is side 0, and the texts are cut into blocks."""
+    sizes = first.groupBy("home").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    side = (F.pmod(F.xxhash64("doc_id"), F.col("blocks")) + 1).cast("int")
+    members = first.join(sizes, "home").select("doc_id", "home", side.alias("side"), F.lit(0).alias("other"))
+    pivots = sizes.select(
+        F.col("home").alias("doc_id"), "home", F.lit(0).alias("side"), F.explode(F.sequence(F.lit(1), "blocks")).alias("other")
+    )
+    return stored(members.unionByName(pivots))
+
+
+def _places(homes: DataFrame) -> DataFrame:
+    """Where texts meet: at each home, or at one place for all homes that hang together if it needs fewer copies of texts."""
+    places = linked_groups(homes.select(F.col("doc_id").alias("a"), F.col("home").alias("b"))).toDF("doc_id", "place")
+    placed = stored(homes.select("doc_id", "home").join(places, "doc_id"))
+    all_copies = F.col("n") * F.ceil(F.col("n") / BLOCK)
+    by_home = placed.groupBy("place", "home").agg(F.count("*").alias("n"))
+    copies = by_home.groupBy("place").agg(F.sum(all_copies).alias("copies"))
+    joined = places.groupBy("place").agg(F.count("*").alias("n")).join(copies, "place").where(all_copies <= F.col("copies")).select("place")
+    return placed.join(joined, "place", "left_anti").select("doc_id", "home").unionByName(
+        places.join(joined, "place", "left_semi").select("doc_id", F.col("place").alias("home"))
+    )
+
+
+def _across_groups(homes: DataFrame, groups: DataFrame) -> DataFrame:
+    """Places where the texts of a home meet those that are not in their group yet.
+
+    The blocks of the home's largest group come first and meet only the blocks
+    of the other texts, which meet each other too. A home with one group has none.
+    """
+    grouped = homes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "doc_id", "home", F.coalesce("component", "doc_id").alias("component")
+    )
+    parts = grouped.groupBy("home", "component").agg(F.count("*").alias("n"))
+    sizes = parts.groupBy("home").agg(F.max(F.struct("n", "component")).alias("largest"), F.sum("n").alias("n"))
+    sizes = sizes.where(F.col("n") > F.col("largest.n")).select(
+        "home", F.col("largest.component").alias("largest"), F.ceil(F.col("largest.n") / BLOCK).cast("int").alias("of_largest"),
+        F.ceil((F.col("n") - F.col("largest.n")) / BLOCK).cast("int").alias("of_others"),
+    )
+    inside, draw = F.col("component") == F.col("largest"), F.xxhash64("doc_id")
+    side = F.when(inside, F.pmod(draw, F.col("of_largest"))).otherwise(F.col("of_largest") + F.pmod(draw, F.col("of_others")))
+    others = F.sequence(F.when(inside, F.col("of_largest")).otherwise(0), F.col("of_largest") + F.col("of_others") - 1)
+    return grouped.join(sizes, "home").select("doc_id", "home", side.cast("int").alias("side"), F.explode(others).alias("other"))
+
+
+def _compared(texts: DataFrame, placed: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that join the linked texts of each place."""
+    sets = texts.join(placed.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_sets(words), "doc_id long, hashes binary")
+    groups = placed.join(sets.dropDuplicates(["doc_id"]), "doc_id").select(
+        "home", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"), "side", "doc_id", "hashes"
+    )
+    return groups.groupBy("home", "low", "high").applyInArrow(_joined(percent), "a long, b long")
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of near-duplicate texts: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``.
 
@@ -216,21 +281,14 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
         F.col("pivot.doc_id").alias("a"), F.col("doc_id").alias("b"), "traits", F.col("pivot.traits").alias("of_pivot")
     )
     near = pairs.where(_may_be_near("traits", "of_pivot", percent))
-    homes = stored(near.select(F.col("b").alias("doc_id"), F.col("a").alias("home")).distinct())
-    sizes = homes.groupBy("home").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("n"))
-    placed = homes.join(sizes.where("n > 1"), "home").select(
-        "doc_id", "home", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int").alias("side"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
-    )
-    placed = stored(placed)
-    sets = texts.join(placed.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(
-        _sets(shingle_words), "doc_id long, hashes binary"
-    )
-    groups = placed.join(sets.dropDuplicates(["doc_id"]), "doc_id").select(
-        "home", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"), "side", "doc_id", "hashes"
+    homes = stored(near.select(F.col("b").alias("doc_id"), F.col("a").alias("home"), _differing_bits("traits", "of_pivot").alias("apart")).distinct())
+    two = homes.where("doc_id != home").groupBy("doc_id").agg(
+        F.array_distinct(F.array(F.min("home"), F.min_by("home", F.struct("apart", "home")))).alias("two")
     )
-    links = groups.groupBy("home", "low", "high").applyInArrow(_joined(percent), "a long, b long")
-    final = linked_groups(links)
+    first = stored(two.select("doc_id", F.explode("two").alias("home")))
+    groups = linked_groups(_compared(texts, _beside_pivots(first), shingle_words, percent))
+    across = stored(_across_groups(_places(homes), groups))
+    final = linked_groups(groups.toDF("a", "b").unionByName(_compared(texts, across, shingle_words, percent)))
 
     group_of = final.select(F.col("node").alias("class_id"), "component")
     members = signed.join(classes.withColumnRenamed("doc_id", "class_id"), same_set, "left")
