@@ -12,8 +12,10 @@ covers, so a rerun replaces rather than adds. Started again with the same
 
 from __future__ import annotations
 
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,16 +23,17 @@ from pyspark.sql import functions as F
 from punchcard.functions.timeparts import week_monday
 from punchcard.operators import credit, exports, feed, weekly
 from punchcard.operators.roster import clean_roster
-from punchcard.operators.totals import MEASURES, complete_totals, weekly_totals, with_span_weeks
+from punchcard.operators.totals import MEASURES, complete_totals, weekly_totals
 from punchcard.plans.feed_queries import load_rules, sessions_of_feed
-from punchcard.plans.workspace import RunFolder, shared_folder
+from punchcard.plans.week_store import WeekStore
+from punchcard.plans.workspace import RunFolder, shared_folder, stored
 from punchcard.sinks.files import safe_name, write_files
 from punchcard.sinks.markdown import weekly_reports
 from punchcard.sinks.workbook_reports import stats_workbooks
 from punchcard.sources import tables
 
 TOTALS_KEY = ["cohort", "student_no", "week_start"]
-TOTALS_COLUMNS = ["cohort", "student_no", "name", "week_start", *MEASURES]
+TOTALS_SCHEMA = "cohort string, student_no string, name string, week_start date, " + ", ".join(f"{m} bigint" for m in MEASURES)
 
 
 @dataclass
@@ -62,29 +65,9 @@ def weekly_of(spark: SparkSession, base: str) -> WeeklyRun:
     )
 
 
-class TotalsStore:
-    """The stored weekly totals table, versioned, merged by key.
-
-    Each merge writes a new committed version: the previous rows outside the
-    replaced keys plus the new rows. Replacing the same keys with the same
-    rows again gives the same table, so a merge may be repeated safely.
-    """
-
-    def __init__(self, spark: SparkSession, path: str | None = None, name: str = "weekly_totals"):
-        root = path or f"{shared_folder(spark)}/punchcard-store"
-        self.run = RunFolder(spark, "store", run_id=name, root=root)
-        self.spark = spark
-
-    def current(self) -> DataFrame | None:
-        df = self.run.read("totals")
-        return None if df is None else df.select(*TOTALS_COLUMNS)
-
-    def merge(self, new: DataFrame, replace: DataFrame, on: list[str]) -> DataFrame:
-        """Replace every stored row whose ``on`` columns appear in ``replace`` by ``new``."""
-        old = self.current()
-        new = new.select(*TOTALS_COLUMNS)
-        merged = new if old is None else old.join(replace.select(*on).distinct(), on, "left_anti").unionByName(new)
-        return self.run.write("totals", merged)
+def totals_store(spark: SparkSession, path: str | None = None) -> WeekStore:
+    """The stored weekly totals, by default the ones that the weekly run keeps in the shared folder."""
+    return WeekStore(spark, path or f"{shared_folder(spark)}/punchcard-store/weekly_totals", TOTALS_SCHEMA)
 
 
 def _documents(reports: DataFrame, suffix: str) -> DataFrame:
@@ -137,8 +120,7 @@ def weekly_attendance_job_run(
         "workbook_files",
         lambda: write_files(_documents(stats_workbooks(totals, sessions), ".xlsx"), f"{reports_root}/workbooks"),
     )
-    store = TotalsStore(spark, store_path)
-    store.merge(totals, weeks, ["cohort", "week_start"])
+    totals_store(spark, store_path).merge(totals, weeks, ["cohort", "week_start"])
     return totals
 
 
@@ -167,8 +149,8 @@ def weekly_stats_workbooks(spark: SparkSession, base: str) -> DataFrame:
 
 
 def apply_export_batch(
-    spark: SparkSession, store: TotalsStore, seen_rows: DataFrame, batch_rows: DataFrame, roster_lines: DataFrame, rules
-) -> DataFrame:
+    spark: SparkSession, store: WeekStore, seen_rows: DataFrame, batch_rows: DataFrame, roster_lines: DataFrame, rules
+) -> None:
     """Upsert the totals of the class-weeks a batch of new export files covers.
 
     ``seen_rows`` are the worksheet rows of every file received so far (the
@@ -190,8 +172,8 @@ def apply_export_batch(
     # The ingest reads its rows in several branches; checkpoint the selection once.
     rows = seen_rows.join(relevant, "source", "left_semi").checkpoint()
     w = build_weekly(spark, rows, roster_lines, rules)
-    new = w.totals.join(touched, ["cohort", "week_start"], "left_semi")
-    return store.merge(new, new, TOTALS_KEY)
+    new = stored(w.totals.join(touched, ["cohort", "week_start"], "left_semi"))
+    store.merge(new, new, TOTALS_KEY)
 
 
 def export_log_reconciliation(spark: SparkSession, base: str) -> DataFrame:
@@ -231,41 +213,41 @@ def export_log_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def apply_feed_batch(
-    store: TotalsStore,
-    seen_records: DataFrame,
-    batch_records: DataFrame,
-    roster: DataFrame,
-    rules,
-    first_day,
-    last_day,
-) -> DataFrame:
-    """Merge one batch of feed records into the stored complete weekly totals.
-
-    ``seen_records`` are all records received so far (the batch included),
-    ``roster`` is a clean roster. An empty store is filled with the complete
-    table (every roster student and week of the span); afterwards only the
-    (class, student, week) rows that a credited record of the batch touches
-    are recomputed, from the seen records of those weeks, and replaced.
-    Weeks outside the span have no rows.
+def apply_feed_days(
+    store: WeekStore, records: DataFrame, roster: DataFrame, rules, first_day, last_day, at_once: int = 6
+) -> None:
+    """Bring the stored complete weekly totals up to date with the feed, one batch per day of arrival.
+
+    Days up to the last one recorded in the store are skipped, so the job
+    goes on where it stopped. An empty store is filled with every student of
+    the clean ``roster`` and every week of the span; afterwards a day replaces
+    only the weeks in which it brought a punch, computed from all records
+    received until then. Weeks outside the span have no rows.
+
+    A week's rows depend on the feed alone, so ``at_once`` days are computed
+    side by side; they take effect in the order of arrival.
     """
-    grid = with_span_weeks(roster, first_day, last_day)
-    if store.current() is not None:
-        touched = (
-            credit.credited_minutes(batch_records, roster, rules)
-            .select("cohort", "student_no", week_monday("study_date").alias("week_start"))
-            .distinct()
-        )
-        grid = grid.join(touched, TOTALS_KEY, "left_semi")
-        # The batch's days bound the records that matter, and the scan can skip the others.
-        days = batch_records.agg(F.to_date(F.min("punch_ts")).alias("first"), F.to_date(F.max("punch_ts")).alias("last")).first()
-        if days["first"] is None:
-            return store.current()
-        monday = days["first"] - timedelta(days=days["first"].weekday())
-        after = days["last"] + timedelta(days=7 - days["last"].weekday())
-        seen_records = seen_records.where(
-            (F.col("punch_ts") >= F.lit(monday).cast("timestamp_ntz")) & (F.col("punch_ts") < F.lit(after).cast("timestamp_ntz"))
-        )
-    totals = weekly_totals(credit.credited_sessions(seen_records, roster, rules), list(credit.CREDITED_KEYS))
-    new = complete_totals(totals, grid)
-    return store.merge(new, grid, TOTALS_KEY)
+    monday = first_day - timedelta(days=first_day.weekday())
+    span = [monday + timedelta(days=d) for d in range(0, (last_day - monday).days + 1, 7)]
+    arrival = F.to_date("received_at")
+    touched = defaultdict(set)
+    for day, week in records.select(arrival, week_monday(F.to_date("punch_ts"))).distinct().collect():
+        touched[day].add(week)
+    days = sorted(d for d in touched if store.last_label is None or d.isoformat() > store.last_label)
+    if store.last_label is None and days:
+        touched[days[0]].update(span)
+
+    def computed(day: date) -> dict:
+        weeks = [w for w in span if w in touched[day]]
+        if not weeks:
+            return {}
+        # The outer bounds let the scan skip other records by their statistics.
+        start, end = (F.lit(d).cast("timestamp_ntz") for d in (weeks[0], weeks[-1] + timedelta(days=7)))
+        seen = records.where((arrival <= F.lit(day)) & (F.col("punch_ts") >= start) & (F.col("punch_ts") < end))
+        totals = weekly_totals(credit.credited_sessions(seen, roster, rules), list(credit.CREDITED_KEYS))
+        grid = roster.withColumn("week_start", F.explode(F.array(*map(F.lit, weeks))))
+        return store.write(weeks, complete_totals(totals, grid))
+
+    with ThreadPoolExecutor(at_once) as pool:
+        for day, written in zip(days, pool.map(computed, days), strict=True):
+            store.commit(written, day.isoformat())
