@@ -40,7 +40,7 @@ def _in_period_records(feed: DataFrame, rules: Rules, *more: str) -> DataFrame:
     )
 
 
-def _resolved(rows: DataFrame, roster: DataFrame) -> DataFrame:
+def with_roster_student(rows: DataFrame, roster: DataFrame) -> DataFrame:
     """Add the ``roster_name`` and a ``status`` to rows with a ``student_no`` or ``clean_name``.
 
     ``status`` is null for a row credited to a roster student, otherwise
@@ -65,7 +65,7 @@ def credited_minutes(feed: DataFrame, roster: DataFrame, rules: Rules) -> DataFr
     only in part.
     """
     parts = session_minutes(_in_period_records(feed, rules), ("cohort", "student_no", "clean_name"))
-    return _resolved(parts, roster).where(F.col("status").isNull()).select(
+    return with_roster_student(parts, roster).where(F.col("status").isNull()).select(
         "cohort", "student_no", F.col("roster_name").alias("name"), "study_date", "period", "first_minute", "last_minute"
     )
 
@@ -85,7 +85,7 @@ def credited_sessions(feed: DataFrame, roster: DataFrame, rules: Rules) -> DataF
 
 def unmatched_records(feed: DataFrame, roster: DataFrame, rules: Rules) -> DataFrame:
     """In-period records credited to nobody, once per punch_id, with the reason, for the class to resolve."""
-    rows = _resolved(_in_period_records(feed, rules, "punch_id"), roster).where(F.col("status").isNotNull())
+    rows = with_roster_student(_in_period_records(feed, rules, "punch_id"), roster).where(F.col("status").isNotNull())
     return rows.dropDuplicates(["punch_id"]).select(
         "punch_id", "cohort", "student_no", "name", "punch_ts", F.col("status").alias("reason")
     )

@@ -1,7 +1,8 @@
 """Reference SQL for the roster-history and audit queries, for DuckDB over the stored tables."""
 
-from punchcard.plans.export_queries_sql import EXPORT_CTE
+from punchcard.plans.export_queries_sql import EXPORT_CTE, MATCHED_CTE
 from punchcard.plans.feed_queries_sql import MEASURES_SQL
+from punchcard.plans.roster_queries_sql import ROSTER_CTE
 
 TRIMMED_NO = r"NULLIF(regexp_replace(student_no, '^[\s\p{Z}\p{Cc}\p{Cf}]+|[\s\p{Z}\p{Cc}\p{Cf}]+$', '', 'g'), '')"
 
@@ -148,3 +149,42 @@ SELECT r.source, r.row_no, r.cohort, r.name, r.minutes, coalesce(b.candidates, 0
 FROM (SELECT source, row_no, cohort, name, count(*) AS minutes FROM mins GROUP BY ALL) r
 LEFT JOIN best b USING (source, row_no)
 """
+
+# Every roster student in every week of the class's exports; ``judged`` holds the credited sessions.
+EXPORT_WEEKS_SELECT = f"""
+SELECT ro.cohort, ro.student_no, ro.name, w.week_start, {{measures}}
+FROM roster ro
+JOIN (SELECT DISTINCT cohort, CAST(date_trunc('week', study_date) AS DATE) AS week_start
+      FROM headers WHERE accepted AND role = 'date') w ON w.cohort = ro.cohort
+LEFT JOIN (
+  SELECT cohort, student_no, CAST(date_trunc('week', study_date) AS DATE) AS week_start, {MEASURES_SQL}
+  FROM judged GROUP BY ALL) t
+  ON t.cohort = ro.cohort AND t.student_no = ro.student_no AND t.week_start = w.week_start
+""".format(
+    measures=", ".join(
+        f"coalesce(t.{m}, 0) AS {m}"
+        for m in ("valid_morning", "valid_evening", "valid_total", "invalid_total", "valid_minutes")
+    )
+)
+
+WEEKLY_ATTENDANCE_JOB_SQL = f"""
+WITH {MATCHED_CTE}, judged AS (SELECT * FROM matched WHERE n = 1)
+{EXPORT_WEEKS_SELECT}
+"""
+
+IDENTIFIED_ATTENDANCE_JOB_SQL = f"""
+WITH {EXPORT_CTE}, {ROSTER_CTE}, owners AS ({EXPORT_ROW_STUDENTS_SQL}),
+credited AS (
+  SELECT p.cohort, p.punch_ts, hour(p.punch_ts) * 60 + minute(p.punch_ts) AS m,
+         coalesce(o.student_no, (
+           SELECT min(r.student_no) FROM roster r WHERE r.cohort = p.cohort AND r.name = p.name HAVING count(*) = 1
+         )) AS student_no
+  FROM parsed p JOIN owners o ON o.source = p.source AND o.row_no = p.row_no
+  WHERE p.punch_ts IS NOT NULL),
+judged AS (
+  SELECT c.cohort, c.student_no, CAST(c.punch_ts AS DATE) AS study_date, s.period, max(m) - min(m) AS duration_min,
+         max(m) - min(m) >= any_value(s.min_minutes) AS is_valid
+  FROM credited c JOIN study_rules s ON c.m >= s.start_minute AND c.m < s.end_minute
+  GROUP BY ALL)
+{EXPORT_WEEKS_SELECT}
+"""

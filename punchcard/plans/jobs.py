@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punchcard.functions.timeparts import week_monday
-from punchcard.operators import credit, exports, feed, weekly
+from punchcard.operators import audits, credit, export_credit, exports, feed, weekly
 from punchcard.operators.roster import clean_roster
 from punchcard.operators.totals import MEASURES, complete_totals, weekly_totals
 from punchcard.plans.feed_queries import load_rules, sessions_of_feed
@@ -129,6 +129,35 @@ def weekly_attendance_job(spark: SparkSession, base: str) -> DataFrame:
     return weekly_attendance_job_run(spark, base)
 
 
+def identified_attendance_job(spark: SparkSession, base: str, run_id: str | None = None) -> DataFrame:
+    """The weekly run from the exports with namesakes told apart by their punch times in the feed.
+
+    Writes the export punches, the student behind each export row, the
+    sessions, the punches credited to nobody and the weekly totals of every
+    roster student; returns the totals as written.
+    """
+    rules = load_rules(spark, base)
+    rows = tables.export_rows(spark, base)
+    roster = clean_roster(tables.student_roster(spark, base))
+    run = RunFolder(spark, "identified_attendance_job", run_id)
+    punches = run.write_once(
+        "punches",
+        lambda: exports.ingest(rows).parsed.where(F.col("punch_ts").isNotNull()).select(
+            "source", "row_no", "col", "seq", "cohort", "name", "punch_ts"
+        ),
+    )
+    owners = run.write_once(
+        "row_students",
+        lambda: export_credit.students_of_rows(audits.export_row_students(punches, tables.punch_log(spark, base)), roster),
+    )
+    run.write_once("uncredited_punches", lambda: export_credit.uncredited_punches(punches, owners))
+    sessions = run.write_once(
+        "sessions", lambda: export_credit.identified_sessions(punches, owners, rules), partition_by=["study_date"]
+    )
+    weeks = weekly.cohort_weeks(exports.header_columns(rows))
+    return run.write_once("weekly_totals", lambda: weekly.roster_weekly_totals(sessions, roster, weeks))
+
+
 def weekly_markdown_reports(spark: SparkSession, base: str) -> DataFrame:
     """One Markdown report per class and week, also written as ``.md`` files."""
     w = weekly_of(spark, base)
