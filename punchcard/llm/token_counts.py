@@ -1,8 +1,8 @@
 """Token counts of whole texts, without shuffling a single pre-token.
 
 Two tiers of lookups inside the tasks that read the texts: a compact table of
-the corpus's frequent text pieces and their token counts, broadcast to every
-worker, and a cache in each worker for the pieces the table lacks, which the
+frequent text pieces and their token counts, drawn from a bounded sample and
+broadcast to every worker, and a cache in each worker for the pieces the table lacks, which the
 tokenizer encodes when they first occur.
 """
 
@@ -17,14 +17,13 @@ from pyspark.sql import functions as F
 
 from punchcard.llm.hashed_words import slices
 from punchcard.llm.tokenizing import TextEncoder, text_encoder
-from punchcard.plans.workspace import stored
 
 #: Entries of the broadcast table, a few megabytes.
 FREQUENT = 50_000
+#: The table is drawn from the beginnings of so many texts, each cut after so many characters. It changes no count.
+SAMPLE_TEXTS, SAMPLE_CHARACTERS = 4_000, 4_000
 #: Most pieces that a worker remembers; later ones are encoded each time they occur.
 REMEMBERED = 600_000
-#: Pieces that a task counts side by side when looking for frequent ones.
-_COUNTED = 400_000
 
 
 class _Known(dict):
@@ -41,44 +40,18 @@ class _Known(dict):
         return count
 
 
-def _frequent_here(tokenizer_file: str):
-    """Each task's own most frequent pieces; rare ones are let go whenever its table is full."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, seen = text_encoder(tokenizer_file), Counter()
-        for batch in batches:
-            for text in batch.column("text"):
-                seen.update(encoder.pieces(text.as_py() or "") or ())
-                if len(seen) > _COUNTED:
-                    seen = Counter(dict(seen.most_common(_COUNTED // 4)))
-        top = seen.most_common(FREQUENT)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([p for p, _ in top], pa.string()), pa.array([n for _, n in top], pa.int64())], ["piece", "times"]
-        )
-
-    return run
-
-
 def frequent_pieces(documents: DataFrame, tokenizer_file: str, most: int = FREQUENT) -> dict[str, int]:
-    """Token counts of the corpus's most frequent pieces, ``most`` at most. They save time and change no result.
+    """Token counts of the pieces that are frequent in a bounded sample of texts, ``most`` at most.
 
-    Pieces are first counted by the magnitude of their frequency, so that
-    only those of the magnitudes that fit are gathered, from however many
-    partitions.
+    They only save time: a piece that the sample lacks is encoded by the
+    worker that meets it. Spark reads no more partitions than the sample needs.
     """
-    own = documents.select("text").mapInArrow(_frequent_here(tokenizer_file), "piece string, times long")
-    pieces = stored(own.groupBy("piece").agg(F.sum("times").alias("times")))
-    magnitude = F.floor(F.log2("times") * 8).cast("int")
-    fits, least = 0, None
-    for size in pieces.groupBy(magnitude.alias("magnitude")).count().orderBy(F.desc("magnitude")).collect():
-        fits += size["count"]
-        if fits > most:
-            break
-        least = size["magnitude"]
-    if least is None:
-        return {}
-    encoder = text_encoder(tokenizer_file)
-    return {row.piece: len(encoder.ids(row.piece)) for row in pieces.where(magnitude >= least).select("piece").collect()}
+    sample = documents.select(F.substring("text", 1, SAMPLE_CHARACTERS).alias("text")).limit(SAMPLE_TEXTS)
+    encoder, seen = text_encoder(tokenizer_file), Counter()
+    for row in sample.collect():
+        # The last piece may be cut.
+        seen.update((encoder.pieces(row.text or "") or ())[:-1])
+    return {piece: len(encoder.ids(piece)) for piece, _ in seen.most_common(most)}
 
 
 def token_counts(documents: DataFrame, tokenizer_file: str) -> DataFrame:
