@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from punchcard.llm import hamming_search, licenses, near_text, near_vectors, queries
 
@@ -164,6 +166,38 @@ def test_licenses(spark, small, texts):
     assert expected and {(r.doc_id, r.license) for r in queries.document_licenses(spark, small).collect()} == expected
 
 
+@pytest.mark.parametrize("text,found", [
+    ("Dual licensed under the MIT License and the Apache License, Version 2.0", {"MIT", "Apache-2.0"}),
+    ("It is released under the MIT and BSD License.", {"MIT", "BSD"}),
+    ("// SPDX-License-Identifier: MIT", {"MIT"}), ("# SPDX-License-Identifier: MIT-0", {"MIT-0"}),
+    ("SPDX-License-Identifier: GPL-3.0-or-later", {"GPL-3.0"}), ("You may share it under the GPLv3.", {"GPL-3.0"}),
+    ("Licensed under CC BY-SA 3.0.", {"CC-BY-SA-3.0"}),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.", {"CC-BY-SA-3.0"}),
+    ("Apache License\n Version 2.0, January 2004\n http://www.apache.org/licenses/", {"Apache-2.0"}),
+    ("GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007", {"GPL-3.0"}),
+    ("GNU LESSER GENERAL PUBLIC LICENSE\n Version 2.1, February 1999", {"LGPL-2.1"}),
+    (next(n[1] for n in licenses.NOTICES if n[0] == "Apache-1.1"), {"Apache-1.1"}),
+    (next(n[1] for n in licenses.NOTICES if n[0] == "BSD" and "binary" in n[1]), {"BSD"}),
+    ("Licensed under CC BY-SA 4.0. Some words lie between them. Licensed under CC BY 4.0.", {"CC-BY-SA-4.0", "CC-BY-4.0"}),
+    ("The MIT campus needs a license for parking.", set()),
+])
+def test_license_notices(spark, text, found):
+    texts = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert {r.license for r in licenses.find_licenses(texts).collect()} == found
+
+
+def test_token_counts_and_checksums_of_a_whole_table(spark, small, texts):
+    file = queries.tokenizer_file()
+    library = Tokenizer.from_file(file)
+    ids = {i: library.encode(r.text or "", add_special_tokens=False).ids for i, r in texts.items()}
+    counts = {r.doc_id: (r.n_bytes, r.n_tokens, r.over_limit) for r in queries.document_token_counts(spark, small).collect()}
+    assert counts == {i: (len((texts[i].text or "").encode()), len(own), len(own) > 512) for i, own in ids.items()}
+    assert {over for *_, over in counts.values()} == {True, False}
+    for r in queries.packed_documents(spark, small).collect():
+        piece = np.array([*ids[r.doc_id], 1], "<u4")[r.start : r.start + r.length]
+        assert r.ids_crc32 == zlib.crc32(piece.tobytes()) and r.doc_tokens == len(ids[r.doc_id]) + 1
+
+
 def test_alignment_bridges_changes():
     notice = "this program is free software you can share it".split()
     text = "x y this old program is really free software and you may share it z".split()
