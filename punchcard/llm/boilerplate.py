@@ -56,14 +56,18 @@ def remove_boilerplate(documents: DataFrame, min_sites: int = 3, site: str = "so
     Lines are compared without surrounding spaces, however short they
     are; blank ones always stay. A text may become empty but no row is dropped.
     A null text stays null. A null site counts as one site. Rows equal in
-    ``doc_id`` and text are treated alike. All other columns are kept.
+    ``doc_id`` and text are treated alike. All other columns
+    are kept, but for one named ``lines_removed``, which is replaced.
     """
+    columns = [c for c in documents.columns if c != "lines_removed"]
+    # Put into one column, so that no name can clash.
+    own = F.struct("doc_id", *[c for c in columns if c not in ("doc_id", "text")]).alias("_own")
     lines = _placed_lines(documents, site)
     again = lines.join(repeated_lines(lines, min_sites), "line").where(F.col("place") != F.col("first"))
     drops = again.groupBy(F.col("place.doc_id").alias("_id"), F.col("place.text_hash").alias("_hash")).agg(
         F.array_sort(F.collect_set("place.pos")).alias("_drops")
     )
-    cut = documents.withColumns({"_lines": F.split("text", "\n"), "_text_hash": F.xxhash64("text")}).drop("text")
+    cut = documents.select("doc_id", own, F.split("text", "\n").alias("_lines"), F.xxhash64("text").alias("_text_hash"))
     joined = cut.join(drops, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")), "left")
 
     def up_to(end: Column, i: Column) -> Column:
@@ -74,6 +78,7 @@ def remove_boilerplate(documents: DataFrame, min_sites: int = 3, site: str = "so
     tail = F.slice("_lines", last + 1, F.size("_lines") - last)
     kept = F.concat(F.flatten(F.transform("_drops", up_to)), tail)
     text = F.array_join(F.when(F.col("_drops").isNull(), F.col("_lines")).otherwise(kept), "\n")
-    return joined.withColumns(
-        {"text": text, "lines_removed": F.coalesce(F.size("_drops"), F.lit(0)).cast("long")}
-    ).select(*documents.columns, "lines_removed")
+    return joined.select(
+        *[text.alias(c) if c == "text" else F.col("_own")[c].alias(c) for c in columns],
+        F.coalesce(F.size("_drops"), F.lit(0)).cast("long").alias("lines_removed"),
+    )

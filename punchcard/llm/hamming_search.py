@@ -18,7 +18,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from punchcard.plans.workspace import stored
@@ -127,7 +127,10 @@ def nearest_codes(embeddings: DataFrame, queries: DataFrame, k: int = 10) -> Dat
     )
     asked = stored(asked.dropDuplicates(["vec_id"]))
     code_blocks, query_blocks = -(-codes.count() // CODE_BLOCK) or 1, -(-asked.count() // QUERY_BLOCK) or 1
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    def every(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
     code_side = codes.select(
         F.pmod(F.xxhash64("code"), F.lit(code_blocks)).cast("int").alias("codes"), every(query_blocks).alias("asked"),
         F.length("code").alias("width"), F.lit(None).cast("long").alias("query"), "code", "ids",

@@ -87,8 +87,13 @@ class LanguageNetwork:
     @classmethod
     def fresh(cls, languages: list[str], units: int = UNITS, seed: int = 7) -> LanguageNetwork:
         rng = np.random.default_rng(seed)
-        draw = lambda *shape, scale: rng.normal(0, scale, shape).astype(np.float32)
-        way = lambda: Direction(draw(3 * units, 256, scale=0.3), draw(3 * units, units, scale=units**-0.5))
+
+        def draw(*shape: int, scale: float) -> np.ndarray:
+            return rng.normal(0, scale, shape).astype(np.float32)
+
+        def way() -> Direction:
+            return Direction(draw(3 * units, 256, scale=0.3), draw(3 * units, units, scale=units**-0.5))
+
         return cls(way(), way(), draw(len(languages), 2 * units, scale=0.3), np.zeros((len(languages), 1), np.float32), languages)
 
     def weights(self) -> list[np.ndarray]:
@@ -197,8 +202,9 @@ def predict_languages(documents: DataFrame, model: LanguageNetwork) -> DataFrame
 
     A null text and one without a letter is ``und`` with score 0, and so is
     every text if the model has learned no language. All other columns and
-    every row are kept.
+    every row are kept; columns named like the two added ones are replaced.
     """
+    documents = documents.drop("lang_pred", "score")
     shared = documents.sparkSession.sparkContext.broadcast(model)
     names = [*documents.columns, "lang_pred", "score"]
 

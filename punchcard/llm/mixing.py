@@ -14,6 +14,8 @@ a source of any size is spread over many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +28,10 @@ LARGE_PART = 200
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: Columns that the mix reads, and those that its plan adds.
+READ = ("doc_id", "source", "text")
+ADDED = ("size", "source_size", "target", "positions", "taken")
+
 
 def word_count(text: str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
@@ -47,7 +53,10 @@ def source_targets(
     mean = sum(weights) / len(weights)
     slope = [max(-1.0, min(1.0, (w - mean) / (2 * max(weights)))) for w in weights]
     # One row per source from here on, so a single ordered window is small.
-    pick = lambda values: F.element_at(F.array(*[F.lit(float(v)) for v in values]), (turn + 1).cast("int"))
+
+    def pick(values: Sequence[float]) -> Column:
+        return F.element_at(F.array(*[F.lit(float(v)) for v in values]), (turn + 1).cast("int"))
+
     weighted = of_source.select("*", pick(weights).alias("weight"), pick(slope).alias("slope"))
     most = (F.col("source_size") * repeats).cast("double")
     by_room = Window.orderBy(most / F.col("weight"), F.col("source").asc_nulls_last())
@@ -72,11 +81,26 @@ def mix_plan(documents: DataFrame, **shares) -> DataFrame:
     ``positions`` (from 0 to 1, one per copy taken). A document is taken whole
     or not at all, so a source's taken words miss its target by at most half
     a document. Rows without words are never taken; null sources form one
-    source; equal rows are taken each for itself.
+    source; equal rows are taken each for itself. Columns of ``documents`` that
+    bear one of the added names are replaced; all others are kept.
     """
-    added = {"size", "source_size", "target", "taken", "positions"}
-    own = [c for c in documents.columns if c not in added]
-    sized = documents.select(*own, word_count("text").alias("size"))
+    own = [c for c in documents.columns if c not in ADDED]
+    plan = _planned(_packed(documents.select(*own)), **shares)
+    return plan.select(*_unpacked(own), *ADDED)
+
+
+def _packed(documents: DataFrame) -> DataFrame:
+    """``documents`` with the columns that the mix doesn't read put into one, so that no name can clash."""
+    return documents.select(*READ, F.struct("doc_id", *[c for c in documents.columns if c not in READ]).alias("_own"))
+
+
+def _unpacked(columns: list[str]) -> list[Column]:
+    return [F.col(c) if c in READ else F.col("_own")[c].alias(c) for c in columns]
+
+
+def _planned(documents: DataFrame, **shares) -> DataFrame:
+    """The rows of ``_packed`` with the columns of ``ADDED``."""
+    sized = documents.select("*", word_count("text").alias("size"))
     # Stored, so that Spark knows its size and broadcasts it only if it is small.
     targets = stored(source_targets(sized.select("source", "size"), **shares)).withColumnRenamed("source", "_source")
     placed = sized.join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
@@ -100,20 +124,20 @@ def mix_plan(documents: DataFrame, **shares) -> DataFrame:
     due = F.filter(demand, lambda part: part < 1)
     # The demand met by time t is t + slope * (t * t - t), in parts of the target; this is its inverse.
     still = 1 - F.col("slope")
-    position = lambda part: 2 * part / (still + F.sqrt(still * still + 4 * F.col("slope") * part))
+
+    def position(part: Column) -> Column:
+        return 2 * part / (still + F.sqrt(still * still + 4 * F.col("slope") * part))
+
     positions = F.when((F.col("size") > 0) & (F.col("target") > 0), F.transform(due, position))
     positions = F.coalesce(positions, F.array().cast("array<double>"))
     return before.select(
-        *own, "size", "source_size", "target", positions.alias("positions")
+        *READ, "_own", "size", "source_size", "target", positions.alias("positions")
     ).withColumn("taken", F.col("size") * F.size("positions"))
 
 
 def mixed(documents: DataFrame, **shares) -> DataFrame:
     """The mix itself: a row of ``documents`` for each copy taken, in the order of training."""
-    used = ["doc_id", "source", "text"]
-    rest = [c for c in documents.columns if c not in used]
-    plan = mix_plan(documents.select(*used, F.struct(F.lit(0), *rest).alias("_rest")), **shares)
-    rows = plan.select(*used, "_rest", F.explode("positions").alias("_position"))
+    rows = _planned(_packed(documents), **shares).select(*READ, "_own", F.explode("positions").alias("_position"))
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     in_order = rows.repartitionByRange(parts, "_position").sortWithinPartitions("_position", "doc_id")
-    return in_order.select(*[c if c in used else F.col("_rest")[c].alias(c) for c in documents.columns])
+    return in_order.select(*_unpacked(documents.columns))

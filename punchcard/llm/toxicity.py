@@ -142,14 +142,15 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, per_class: int = SAM
     return train(texts, np.array([row.label for row in sample], float))
 
 
-def toxicity_scores(documents: DataFrame, model: FactorizationMachine) -> DataFrame:
-    """``documents`` with ``score``, from 0 to 1, higher for texts more likely toxic.
+def toxicity_scores(documents: DataFrame, model: FactorizationMachine, into: str = "score") -> DataFrame:
+    """``documents`` with a score in the column ``into``, from 0 to 1, higher for texts more likely toxic.
 
-    A null or empty text gets the score of a text without words. All other
-    columns and every row are kept.
+    A null or empty text gets the score of a text without words. Every row
+    and column is kept, but for a column named ``into``, which is replaced.
     """
+    documents = documents.drop(into)
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    names = [*documents.columns, "score"]
+    names = [*documents.columns, into]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,4 +158,4 @@ def toxicity_scores(documents: DataFrame, model: FactorizationMachine) -> DataFr
                 score = pa.array(shared.value.scores(*_terms(part.column("text"))))
                 yield pa.RecordBatch.from_arrays([*part.columns, score], names)
 
-    return documents.mapInArrow(run, documents.select("*", F.lit(0.0).alias("score")).schema)
+    return documents.mapInArrow(run, documents.select("*", F.lit(0.0).alias(into)).schema)

@@ -11,8 +11,10 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from punchcard.llm import boilerplate, hamming_search, language, licenses, mixing, near_text, near_vectors, packing
 from punchcard.llm import token_counts, toxicity
+from punchcard.plans.workspace import stored
 
 LONG = " ".join(f"w{i % 977}x{i % 13}" for i in range(60_000))
 LINE = "This very line stands on every site there is."
@@ -25,6 +27,8 @@ ROWS = [
     (9, f"{LINE}\nLicensed under the Apache License, Version 2.0.\n{LINE}", "en", "d"), (10, "a\0b  c <|endoftext|>", "en", "d"),
 ]
 SCHEMA = "doc_id long, text string, lang string, source string"
+#: Names that the operators add or use on the way.
+CLASHING = ("score", "slope", "source_rows", "target", "weight", "_drops", "_lines", "_first", "_key", "lang_pred", "lines_removed")
 VECTORS = [
     (1, [1.0, 0.0, 0.0], 1), (2, [1.0, 0.0, 0.0], 1), (2, [1.0, 0.0, 0.0], 1), (3, [2.0, 0.01, 0.0], 1), (4, None, 1), (5, [], 1),
     (6, [0.0, 0.0, 0.0], 1), (7, [1.0, None, 0.0], 1), (8, [float("nan"), 1.0, 0.0], 1), (9, [1.0, 0.0, 0.0], None),
@@ -39,7 +43,7 @@ def tokenizer_file() -> str:
 
 @pytest.fixture(scope="module")
 def docs(spark):
-    clash = {c: F.lit("own") for c in ("size", "n_shingles", "part", "pos", "line", "label", "home", "a", "site", "bucket")}
+    clash = {c: F.lit("own") for c in ("size", "n_shingles", "part", "pos", "line", "label", "home", "a", "site", "bucket", *CLASHING)}
     return spark.createDataFrame(ROWS, SCHEMA).withColumns(clash)
 
 
@@ -60,7 +64,7 @@ def test_near_texts(docs, none):
 
 def test_boilerplate(docs, none):
     rows = boilerplate.remove_boilerplate(docs, min_sites=3).collect()
-    assert len(rows) == len(ROWS) and set(rows[0].asDict()) == {*docs.columns, "lines_removed"}
+    assert len(rows) == len(ROWS) and set(rows[0].asDict()) == {*docs.columns, "lines_removed"} and {r._drops for r in rows} == {"own"}
     by_id = {r.doc_id: r for r in rows}
     assert by_id[None].text == f"short\n{LINE}\n\n" and by_id[3].text is None and by_id[4].text == ""
     assert by_id[1].text == by_id[2].text == "one two three four five six seven"
@@ -74,11 +78,37 @@ def test_mix(docs, none):
     assert len(rows) == len(ROWS)
     assert all(0 <= r.taken <= 2 * r.size and r.taken == r.size * len(r.positions) for r in rows)
     assert all(r.source_size for r in rows if r.size) and all(0 <= p <= 1 for r in rows for p in r.positions)
+    assert {r.slope for r in rows} == {r.source_rows for r in rows} == {"own"}
     copies = mixing.mixed(docs)
     assert copies.columns == docs.columns and {r["size"] for r in copies.collect()} == {"own"}
     assert mixing.mix_plan(none).count() == 0 and mixing.mixed(none).count() == 0
 
 
+def test_mix_follows_its_schedule(spark):
+    """Texts made up for the test: the words due by a time are the integral of the source's schedule."""
+    texts = spark.createDataFrame([(i, "word " * 10, "abc"[i % 3]) for i in range(6_000)], "doc_id long, text string, source string")
+    slopes = {"a": 7 / 30, "b": -2 / 30, "c": -5 / 30}  # (weight - mean weight) / (2 * greatest weight), for weights 5, 2, 1
+    for source, slope in slopes.items():
+        rows = mixing.mix_plan(texts).where(F.col("source") == source).collect()
+        due = sorted(p for r in rows for p in r.positions)
+        for t in (0.1, 0.25, 0.5, 0.75, 0.9):
+            assert abs(10 * sum(p <= t for p in due) / rows[0].target - (t + slope * (t * t - t))) < 0.005
+
+
+def test_pipeline_stages(spark, docs, none, small, tokenizer_file):
+    """Filters keep every column; the last stage packs all tokens of the mix without a gap."""
+    for table in (docs, none):
+        for name, stage in corpus_pipeline.STAGES:
+            after = stage(spark, table, small)
+            if name != "packing":
+                assert after.columns == table.columns
+                table = stored(after)
+        pieces = sorted(after.collect(), key=lambda r: (r.sequence_id, r.offset))
+        ends = [(p.sequence_id * 2048 + p.offset, p.sequence_id * 2048 + p.offset + p.length) for p in pieces]
+        assert all(a[1] == b[0] for a, b in zip(ends, ends[1:], strict=False))
+        assert sum(p.length for p in pieces if p.start == 0) > 0 or not pieces
+
+
 def test_tokens_and_packing(docs, none, tokenizer_file):
     from tokenizers import Tokenizer
 
