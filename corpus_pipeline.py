@@ -2,6 +2,11 @@
 
 Each stage takes the documents that the one before it kept, as written to the
 shared folder, so a lost executor never costs more than the current stage.
+
+The toxicity stage scores null and empty texts as texts without words, both
+steps against repetition keep them, and the mix leaves them out. Rows repeated
+under one ``doc_id`` all stay. Further columns of any name are carried through
+to the mix.
 """
 
 from __future__ import annotations
@@ -20,9 +25,10 @@ from punchcard.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that score below one half; the rest go."""
+    """Documents that score below one half; the rest go. A text without words gets the score of an empty one."""
     model = learn_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return toxicity_scores(docs, model).where("score < 0.5").select(*docs.columns)
+    free = max(docs.columns, key=len) + "_score"  # longer than any column's name
+    return toxicity_scores(docs, model, into=free).where(F.col(free) < 0.5).select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
