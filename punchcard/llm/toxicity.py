@@ -4,8 +4,9 @@ A text is its set of distinct words. A word stands for itself and for its
 first bytes, each hashed to a weight and a short vector. Besides the sum of
 weights, the machine adds the product of every two words' vectors, so it
 learns that two terms are worse together than apart, which a linear model
-can't. It is trained with numpy on a bounded sample of labelled texts and
-applied inside the tasks that read the documents.
+can't. This holds even for terms that say nothing on their own. It is trained
+with numpy on a bounded sample of labelled texts and applied inside the tasks
+that read the documents.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from punchcard.llm.hashed_words import hashed_words, slices
 SPACE_BITS, FACTORS, BEGINNINGS = 18, 4, (5, 6, 7)
 #: Most training texts of each class.
 SAMPLE_PER_CLASS = 2_500
+#: Share of the longest vector from which a term without a weight stands out, and the vector lengths tried for such terms.
+OUTSTANDING, LENGTHS = 0.5, (0.02, 0.05, 0.1, 0.2, 0.3)
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -64,7 +67,63 @@ class FactorizationMachine:
         return self.bias + summed[:, 0] + (np.square(vectors).sum(axis=1) - summed[:, -1]) / 2, words, vectors
 
     def scores(self, terms: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.forward(terms, offsets)[0], -500, 500)))
+        return _chance(self.forward(terms, offsets)[0])
+
+
+def _chance(odds: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(odds, -500, 500)))
+
+
+def _joined(texts: list[np.ndarray], place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Table rows of the texts' terms, the number of words of each text, and the offsets of its words."""
+    lengths = np.array([len(terms) for terms in texts])
+    return place[np.concatenate(texts)], lengths, np.concatenate(([0], np.cumsum(lengths)))
+
+
+def _by_term(terms: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """Sums of the words' values for each of their terms; row 0, the unknown terms, stays zero."""
+    sums = [np.bincount(terms.ravel(), np.repeat(column, terms.shape[1]), size) for column in values.T]
+    sums = np.stack(sums, axis=1).astype(np.float32)
+    sums[0] = 0
+    return sums
+
+
+def _pair_starts(
+    model: FactorizationMachine, texts: list[np.ndarray], labels: np.ndarray, weight: np.ndarray, place: np.ndarray,
+    rng: np.random.Generator, turns: int = 6, block: int = 500,
+) -> np.ndarray:
+    """First vectors for terms that matter only in pairs; zero for all other terms.
+
+    Power iteration finds the directions in which pairs of terms explain what
+    the weights alone get wrong. Only terms that stand out there get a vector,
+    with the length that lowers the loss most, and none if no length does.
+    """
+    size = len(model.table)
+    if size <= FACTORS:
+        return np.zeros((size, FACTORS))
+    parts = [_joined(texts[i : i + block], place) for i in range(0, len(texts), block)]
+    odds = np.concatenate([model.forward(terms, offsets)[0] for terms, _, offsets in parts])
+    own = [np.unique(place[terms]) for terms in texts]
+    flat, counts = np.concatenate(own), np.array([len(terms) for terms in own])
+    offsets, usual = np.concatenate(([0], np.cumsum(counts))), np.bincount(flat, minlength=size)[:, None] / len(texts)
+    missed = ((labels - _chance(odds)) * weight / np.maximum(counts, 1))[:, None]
+    vectors = np.linalg.qr(rng.normal(size=(size, FACTORS)))[0]
+    for _ in range(turns):
+        # Terms count by how far their presence is from usual, so that very common ones don't drown the rest.
+        pulls = missed * (_sums(vectors[flat], offsets) - (usual * vectors).sum(axis=0))
+        pull = _by_term(flat[:, None], np.repeat(pulls, counts, axis=0), size) - usual * pulls.sum(axis=0)
+        square = _by_term(flat[:, None], np.repeat(missed, counts, axis=0), size)
+        pull -= vectors * (square * (1 - 2 * usual) + np.square(usual) * missed.sum())
+        # The shift makes the directions that raise the right scores win over those that lower them.
+        vectors = np.linalg.qr(pull + vectors * np.sqrt(np.square(pull).sum(axis=0)).max())[0]
+    vectors[0] = 0
+    far = np.sqrt(np.square(vectors).sum(axis=1, keepdims=True))
+    vectors *= (far >= OUTSTANDING * far.max()) / max(far.max(), 1e-12)
+    trial = FactorizationMachine(np.concatenate((np.zeros((size, 1)), vectors), axis=1), 0.0)
+    pairs = np.concatenate([trial.forward(terms, offsets)[0] for terms, _, offsets in parts])
+    sign = 1 - 2 * labels
+    losses = {length: (weight * np.logaddexp(0, sign * (odds + length**2 * pairs))).mean() for length in (0.0, *LENGTHS)}
+    return vectors * min(losses, key=losses.get)
 
 
 def train(
@@ -75,8 +134,8 @@ def train(
 
     The first half of the epochs fits weights alone. They shrink at every
     step, so terms that don't earn their keep end at exactly zero. The terms
-    left then get vectors, and both are fitted. A hash value in fewer than
-    three texts stays at zero.
+    left then get vectors, as do terms that matter only in pairs, and both are
+    fitted. A hash value in fewer than three texts stays at zero.
     """
     rng = np.random.default_rng(11)
     seen = np.zeros(1 << SPACE_BITS, np.int64)
@@ -94,20 +153,19 @@ def train(
     for epoch in range(epochs):
         if epoch == epochs // 2:
             paired = model.table[:, :1] != 0
-            model.table[:, 1:] = rng.normal(0, 0.05, (size, FACTORS)) * paired
+            starts = _pair_starts(model, texts, labels, weight, place, rng)
+            only_pairs = starts.any(axis=1, keepdims=True)
+            model.table[:, 1:] = np.where(only_pairs, starts, rng.normal(0, 0.05, (size, FACTORS)) * paired)
+            paired |= only_pairs
         order = rng.permutation(len(texts))
         for start in range(0, len(order), batch):
             picked = order[start : start + batch]
-            terms = place[np.concatenate([texts[i] for i in picked])]
-            lengths = np.array([len(texts[i]) for i in picked])
-            odds, words, vectors = model.forward(terms, np.concatenate(([0], np.cumsum(lengths))))
-            error = (1 / (1 + np.exp(-np.clip(odds, -500, 500))) - labels[picked]) * weight[picked] / len(picked)
+            terms, lengths, offsets = _joined([texts[i] for i in picked], place)
+            odds, words, vectors = model.forward(terms, offsets)
+            error = (_chance(odds) - labels[picked]) * weight[picked] / len(picked)
             of_word = np.repeat(error, lengths)[:, None]
             slope = np.concatenate((of_word, of_word * (np.repeat(vectors, lengths, axis=0) - words[:, 1:])), axis=1)
-            flat = terms.ravel()
-            columns = (np.bincount(flat, np.repeat(column, terms.shape[1]), size) for column in slope.T)
-            gradient = np.stack(list(columns), axis=1).astype(np.float32)
-            gradient[0] = 0
+            gradient = _by_term(terms, slope, size)
             step += 1
             first += 0.1 * (gradient[:, 0] - first)
             second += 0.01 * (np.square(gradient[:, 0]) - second)
