@@ -132,6 +132,10 @@ def test_near_vectors(vectors):
     found = sum(got[r.vec_id].n_links for r in rows)
     assert 0.95 * linked.sum() <= found <= linked.sum()
     assert all(got[r.vec_id].n_links <= n for r, n in zip(rows, linked.sum(axis=1), strict=True))
+    ids = [r.vec_id for r in rows]
+    expected = _components(ids, [(ids[a], ids[b]) for a, b in np.argwhere(linked)])
+    assert sum(got[i].component_id == expected[i] for i in ids) >= 0.98 * len(ids)
+    assert all(r.kept == (r.component_id == i) and r.component_id >= expected[i] for i, r in got.items())
 
 
 def test_near_vectors_in_a_dense_group(spark):
