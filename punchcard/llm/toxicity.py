@@ -90,7 +90,7 @@ def _by_term(terms: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
 
 def _pair_starts(
     model: FactorizationMachine, texts: list[np.ndarray], labels: np.ndarray, weight: np.ndarray, place: np.ndarray,
-    rng: np.random.Generator, turns: int = 6, block: int = 500,
+    rng: np.random.Generator, turns: int = 6, block: int = 128,
 ) -> np.ndarray:
     """First vectors for terms that matter only in pairs; zero for all other terms.
 
@@ -101,26 +101,37 @@ def _pair_starts(
     size = len(model.table)
     if size <= FACTORS:
         return np.zeros((size, FACTORS))
-    parts = [_joined(texts[i : i + block], place) for i in range(0, len(texts), block)]
-    odds = np.concatenate([model.forward(terms, offsets)[0] for terms, _, offsets in parts])
-    own = [np.unique(place[terms]) for terms in texts]
-    flat, counts = np.concatenate(own), np.array([len(terms) for terms in own])
-    offsets, usual = np.concatenate(([0], np.cumsum(counts))), np.bincount(flat, minlength=size)[:, None] / len(texts)
+    blocks = [slice(i, i + block) for i in range(0, len(texts), block)]
+
+    def odds_by(machine: FactorizationMachine) -> np.ndarray:
+        return np.concatenate([machine.forward(*_joined(texts[rows], place)[::2])[0] for rows in blocks])
+
+    odds = odds_by(model)
+    own = [np.unique(place[terms])[:, None] for terms in texts]
+    counts = np.array([len(terms) for terms in own])
     missed = ((labels - _chance(odds)) * weight / np.maximum(counts, 1))[:, None]
+    usual, square = np.zeros((size, 1)), np.zeros((size, 1))
+    for rows in blocks:
+        terms = np.concatenate(own[rows])
+        usual += _by_term(terms, np.full((len(terms), 1), 1 / len(texts)), size)
+        square += _by_term(terms, np.repeat(missed[rows], counts[rows], axis=0), size)
     vectors = np.linalg.qr(rng.normal(size=(size, FACTORS)))[0]
     for _ in range(turns):
         # Terms count by how far their presence is from usual, so that very common ones don't drown the rest.
-        pulls = missed * (_sums(vectors[flat], offsets) - (usual * vectors).sum(axis=0))
-        pull = _by_term(flat[:, None], np.repeat(pulls, counts, axis=0), size) - usual * pulls.sum(axis=0)
-        square = _by_term(flat[:, None], np.repeat(missed, counts, axis=0), size)
-        pull -= vectors * (square * (1 - 2 * usual) + np.square(usual) * missed.sum())
+        vectors[0] = 0
+        middle = (usual * vectors).sum(axis=0)
+        pull = -vectors * (square * (1 - 2 * usual) + np.square(usual) * missed.sum())
+        for rows in blocks:
+            terms = np.concatenate(own[rows])
+            pulls = missed[rows] * (_sums(vectors[terms[:, 0]], np.concatenate(([0], np.cumsum(counts[rows])))) - middle)
+            pull += _by_term(terms, np.repeat(pulls, counts[rows], axis=0), size) - usual * pulls.sum(axis=0)
         # The shift makes the directions that raise the right scores win over those that lower them.
         vectors = np.linalg.qr(pull + vectors * np.sqrt(np.square(pull).sum(axis=0)).max())[0]
     vectors[0] = 0
     far = np.sqrt(np.square(vectors).sum(axis=1, keepdims=True))
     vectors *= (far >= OUTSTANDING * far.max()) / max(far.max(), 1e-12)
-    trial = FactorizationMachine(np.concatenate((np.zeros((size, 1)), vectors), axis=1), 0.0)
-    pairs = np.concatenate([trial.forward(terms, offsets)[0] for terms, _, offsets in parts])
+    trial = FactorizationMachine(np.concatenate((np.zeros((size, 1)), vectors), axis=1).astype(np.float32), 0.0)
+    pairs = odds_by(trial)
     sign = 1 - 2 * labels
     losses = {length: (weight * np.logaddexp(0, sign * (odds + length**2 * pairs))).mean() for length in (0.0, *LENGTHS)}
     return vectors * min(losses, key=losses.get)
