@@ -158,21 +158,25 @@ def identified_attendance_job(spark: SparkSession, base: str, run_id: str | None
     return run.write_once("weekly_totals", lambda: weekly.roster_weekly_totals(sessions, roster, weeks))
 
 
+def _reported_tables(spark: SparkSession, base: str, run: RunFolder) -> tuple[DataFrame, DataFrame]:
+    """Weekly totals and credited sessions for reports, each written once, the totals from the written sessions."""
+    w = weekly_of(spark, base)
+    sessions = run.write("sessions", w.credited)
+    return run.write("weekly_totals", weekly.roster_weekly_totals(sessions, w.roster, w.weeks)), sessions
+
+
 def weekly_markdown_reports(spark: SparkSession, base: str) -> DataFrame:
     """One Markdown report per class and week, also written as ``.md`` files."""
-    w = weekly_of(spark, base)
-    sessions = w.credited
     run = RunFolder(spark, "weekly_markdown_reports")
-    reports = run.write("reports", weekly_reports(w.totals, sessions))
+    reports = run.write("reports", weekly_reports(*_reported_tables(spark, base, run)))
     run.write_once("files", lambda: write_files(_documents(reports, ".md"), f"{run.path}/markdown"))
     return reports
 
 
 def weekly_stats_workbooks(spark: SparkSession, base: str) -> DataFrame:
     """One Excel statistics workbook per class and week, also written as ``.xlsx`` files."""
-    w = weekly_of(spark, base)
     run = RunFolder(spark, "weekly_stats_workbooks")
-    books = run.write("workbooks", stats_workbooks(w.totals, w.credited))
+    books = run.write("workbooks", stats_workbooks(*_reported_tables(spark, base, run)))
     run.write_once("files", lambda: write_files(_documents(books, ".xlsx"), f"{run.path}/workbooks"))
     return books
 

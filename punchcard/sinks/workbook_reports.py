@@ -2,20 +2,22 @@
 
 Three sheets: the weekly counts of every roster student, the valid sessions
 and the invalid sessions with the reason. Spark gathers each class-week's
-rows (sorted by student number and start time) into arrays; an Arrow-batched
-``mapInPandas`` step turns each class-week into workbook bytes.
+rows (sorted by student number and start time) into arrays; a ``mapInArrow``
+step turns them into workbook bytes, one class-week after the other, so a task
+holds the text of one workbook however many class-weeks it receives.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punchcard.sinks.markdown import PERIOD_LABELS, REASON_LABELS
-from punchcard.sinks.xlsx import sheet_xml, workbook_bytes
+from punchcard.sinks.xlsx import table_sheet_xml, workbook_bytes
 
 from punchcard.workers import ship_by_value
 
@@ -26,48 +28,44 @@ SESSION_HEADER = ["学号", "姓名", "日期", "时段", "开始", "结束", "
 OUT_SCHEMA = "cohort string, week_start date, content binary"
 
 
-def _hhmm(ts) -> str:
-    return "" if ts is None or pd.isna(ts) else pd.Timestamp(ts).strftime("%H:%M")
+def _labelled(values: pa.Array, labels: dict[str, str]) -> pa.Array:
+    """Known values by their label, others as they are."""
+    known = pa.array(labels.values()).take(pc.index_in(values, pa.array(labels.keys())))
+    return pc.coalesce(known, values)
 
 
-def _build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _hhmm(times: pa.Array) -> pa.Array:
+    return pc.fill_null(pc.strftime(times, "%H:%M"), "")
+
+
+def _totals_sheet(totals: pa.StructArray) -> str:
+    columns = ("student_no", "name", "valid_morning", "valid_evening", "valid_total", "invalid_total", "valid_minutes")
+    return table_sheet_xml(TOTALS_HEADER, [totals.field(c) for c in columns])
+
+
+def _session_columns(s: pa.StructArray) -> list[pa.Array]:
+    return [
+        s.field("student_no"), s.field("name"), s.field("study_date"), _labelled(s.field("period"), PERIOD_LABELS),
+        _hhmm(s.field("start_ts")), _hhmm(s.field("end_ts")), s.field("duration_min"),
+    ]
+
+
+def _build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        out = []
-        for cohort, week, totals, sessions in zip(
-            batch["cohort"], batch["week_start"], batch["totals"], batch["sessions"]
-        ):
-            t_rows = [TOTALS_HEADER] + [
+        for i in range(batch.num_rows):
+            one = batch.slice(i, 1)
+            totals, sessions = one.column("totals").flatten(), one.column("sessions").flatten()
+            valid = sessions.filter(sessions.field("is_valid"))
+            invalid = sessions.filter(pc.invert(sessions.field("is_valid")))
+            reasons = _labelled(invalid.field("reason"), REASON_LABELS)
+            content = workbook_bytes(
                 [
-                    t["student_no"],
-                    t["name"],
-                    int(t["valid_morning"]),
-                    int(t["valid_evening"]),
-                    int(t["valid_total"]),
-                    int(t["invalid_total"]),
-                    int(t["valid_minutes"]),
+                    ("统计", _totals_sheet(totals)),
+                    ("有效记录", table_sheet_xml(SESSION_HEADER[:-1], _session_columns(valid))),
+                    ("无效记录", table_sheet_xml(SESSION_HEADER, [*_session_columns(invalid), reasons])),
                 ]
-                for t in (totals if totals is not None else [])
-            ]
-            valid, invalid = [SESSION_HEADER[:-1]], [SESSION_HEADER]
-            for s in sessions if sessions is not None else []:
-                row = [
-                    s["student_no"],
-                    s["name"],
-                    str(s["study_date"]),
-                    PERIOD_LABELS.get(s["period"], s["period"]),
-                    _hhmm(s["start_ts"]),
-                    _hhmm(s["end_ts"]),
-                    int(s["duration_min"]),
-                ]
-                if s["is_valid"]:
-                    valid.append(row)
-                else:
-                    invalid.append(row + [REASON_LABELS.get(s["reason"], s["reason"])])
-            content = workbook_bytes(
-                [("统计", sheet_xml(t_rows)), ("有效记录", sheet_xml(valid)), ("无效记录", sheet_xml(invalid))]
             )
-            out.append((cohort, week, content))
-        yield pd.DataFrame(out, columns=["cohort", "week_start", "content"])
+            yield one.select(["cohort", "week_start"]).append_column("content", pa.array([content], pa.binary()))
 
 
 def stats_workbooks(totals: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -95,4 +93,4 @@ def stats_workbooks(totals: DataFrame, sessions: DataFrame) -> DataFrame:
             ).alias("sessions")
         )
     )
-    return t.join(s, keys, "left").mapInPandas(_build, OUT_SCHEMA)
+    return t.join(s, keys, "left").mapInArrow(_build, OUT_SCHEMA)
