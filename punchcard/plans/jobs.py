@@ -52,7 +52,7 @@ class WeeklyRun:
 def build_weekly(spark: SparkSession, rows: DataFrame, roster_lines: DataFrame, rules) -> WeeklyRun:
     st = exports.ingest(rows)
     roster = clean_roster(roster_lines)
-    sessions = feed.sessions_from_punches(st.punches, rules, ("cohort", "name"))
+    sessions = feed.sessions_from_clock(st.parsed, rules, ("cohort", "name"))
     credited, unmatched = weekly.credit_export_sessions(sessions, roster)
     weeks = weekly.cohort_weeks(st.headers)
     totals = weekly.roster_weekly_totals(credited, roster, weeks)
