@@ -3,18 +3,22 @@
 Each report has three parts: a table of every roster student with the five
 weekly counts, then the week's valid sessions, then the invalid ones with
 the reason, ordered by student number and start time. Every line is
-formatted by Spark expressions; the lines of one report are then gathered
-and joined in order. A report holds one line per student and session of one
-class-week, so its size is that of the document itself.
+formatted by Spark expressions and sorted by report; a small step then joins
+the lines of one report after the other. A report holds one line per student
+and session of one class-week, so its size is that of the document itself.
 
 Names are escaped so that ``|``, ``<`` and ``&`` cannot break the tables.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from punchcard.sinks.class_weeks import class_weeks, sorted_by_class_week
 from punchcard.workers import ship_by_value
 
 ship_by_value(__name__)
@@ -25,11 +29,12 @@ REASON_LABELS = {"single_punch": "单次打卡", "too_short": "时长不足", "o
 
 def md_escape(c: Column) -> Column:
     """Escape text for a Markdown table cell."""
+    plain = ~c.rlike(r"[&<>|\r\n]")
     s = F.regexp_replace(c, "&", "&amp;")
     s = F.regexp_replace(s, "<", "&lt;")
     s = F.regexp_replace(s, ">", "&gt;")
     s = F.regexp_replace(s, r"\|", r"\\|")
-    return F.coalesce(F.regexp_replace(s, r"[\r\n]+", " "), F.lit(""))
+    return F.coalesce(F.when(plain, c).otherwise(F.regexp_replace(s, r"[\r\n]+", " ")), F.lit(""))
 
 
 def _mapped(c: Column, mapping: dict[str, str]) -> Column:
@@ -48,6 +53,14 @@ VALID_HEAD = "| 学号 | 姓名 | 日期 | 时段 | 开始 | 结束 | 分钟 |\n
 INVALID_HEAD = "| 学号 | 姓名 | 日期 | 时段 | 开始 | 结束 | 分钟 | 原因 |\n| --- | --- | --- | --- | --- | --- | ---: | --- |"
 
 
+def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the lines of each report that has a title."""
+    for report in class_weeks(batches):
+        if report.column("part")[0].as_py() == 0:
+            content = "\n".join(report.column("line").to_pylist()) + "\n"
+            yield report.slice(0, 1).select(["cohort", "week_start"]).append_column("content", pa.array([content]))
+
+
 def weekly_reports(totals: DataFrame, sessions: DataFrame) -> DataFrame:
     """``cohort, week_start, content`` from roster totals and credited sessions.
 
@@ -56,7 +69,7 @@ def weekly_reports(totals: DataFrame, sessions: DataFrame) -> DataFrame:
     end_ts, duration_min, is_valid, reason.
     """
     keys = ["cohort", "week_start"]
-    weeks = totals.select(*keys).distinct()
+    weeks = totals.select(*keys).dropna().distinct()
     title = weeks.select(
         *keys,
         F.lit(0).alias("part"),
@@ -110,27 +123,17 @@ def weekly_reports(totals: DataFrame, sessions: DataFrame) -> DataFrame:
         _hhmm(F.col("end_ts")),
         F.col("duration_min"),
     ]
-    valid_lines = s.where(F.col("is_valid")).select(
-        *keys,
-        F.lit(3).alias("part"),
-        F.col("student_no").alias("k1"),
-        F.col("start_ts").alias("k2"),
-        F.format_string("| %s | %s | %s | %s | %s | %s | %d |", *common).alias("line"),
-    )
-    invalid_lines = s.where(~F.col("is_valid")).select(
+    valid = F.col("is_valid")
+    session_lines = s.where(valid.isNotNull()).select(
         *keys,
-        F.lit(5).alias("part"),
+        F.when(valid, F.lit(3)).otherwise(F.lit(5)).alias("part"),
         F.col("student_no").alias("k1"),
         F.col("start_ts").alias("k2"),
-        F.format_string(
-            "| %s | %s | %s | %s | %s | %s | %d | %s |", *common, _mapped(F.col("reason"), REASON_LABELS)
+        F.concat(
+            F.format_string("| %s | %s | %s | %s | %s | %s | %d |", *common),
+            F.when(valid, F.lit("")).otherwise(F.format_string(" %s |", _mapped(F.col("reason"), REASON_LABELS))),
         ).alias("line"),
     )
-    lines = title.unionByName(total_lines).unionByName(heads).unionByName(valid_lines).unionByName(invalid_lines)
-    lines = lines.join(weeks, keys, "left_semi")
-    ordered = lines.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.struct("part", "k1", "k2", "line"))).alias("lines")
-    )
-    return ordered.select(
-        *keys, F.concat(F.array_join(F.transform("lines", lambda x: x["line"]), "\n"), F.lit("\n")).alias("content")
-    )
+    lines = title.unionByName(total_lines).unionByName(heads).unionByName(session_lines)
+    ordered = sorted_by_class_week(lines, "part", "k1", "k2", "line").select(*keys, "part", "line")
+    return ordered.mapInArrow(_documents, "cohort string, week_start date, content string")
