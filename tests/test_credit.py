@@ -1,10 +1,10 @@
-"""Crediting feed records to roster students; all rows are made up for the test."""
+"""Crediting records to students, and finding the student behind an export row; all rows are made up for the test."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from punchcard.operators import credit
+from punchcard.operators import audits, credit
 from punchcard.operators.rules import Rules
 
 RECORD = "cohort string, student_no string, name string, punch_ts timestamp_ntz"
@@ -30,3 +30,16 @@ def test_a_students_week_meets_the_roster_as_one_row(spark):
     ]
     reasons = credit.unmatched_records(feed.selectExpr("*", "hash(punch_ts, name) punch_id"), roster, rules).collect()
     assert sorted((r.name, r.reason) for r in reasons) == [("Li", "shared_name"), ("Xu", "number_not_on_roster")]
+
+
+def test_minutes_of_an_export_row_are_compared_week_by_week(spark):
+    """The row spans two weeks; number 1 shows three of its four minutes, its namesake 2 one."""
+    times = [_at(6, "07:00"), _at(6, "08:00"), _at(9, "07:00"), _at(9, "08:00")]
+    parsed = spark.createDataFrame(
+        [("a/x.xlsx", 5, "a", "Li", t) for t in [*times, times[0]]], "source string, row_no int, cohort string, name string, punch_ts timestamp_ntz"
+    )
+    feed = spark.createDataFrame([("a", "1", "L i", t.replace(second=30)) for t in times[1:]] + [("a", "2", "Li", times[0])], RECORD)
+    by_week = audits._minutes_by_week(parsed, "source", "row_no").collect()
+    assert sorted((r.week_start.day, sorted(r.minutes)) for r in by_week) == [(2, [6180, 6240]), (9, [420, 480])]
+    (row,) = audits.export_row_students(parsed, feed).collect()
+    assert (row.minutes, row.candidates, row.matched, row.student_no) == (4, 2, 3, "1")
