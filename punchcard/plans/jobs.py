@@ -13,9 +13,8 @@ covers, so a rerun replaces rather than adds. Started again with the same
 from __future__ import annotations
 
 from collections import defaultdict
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +33,8 @@ from punchcard.sources import tables
 
 TOTALS_KEY = ["cohort", "student_no", "week_start"]
 TOTALS_SCHEMA = "cohort string, student_no string, name string, week_start date, " + ", ".join(f"{m} bigint" for m in MEASURES)
+#: Feed records whose students one task totals as of every day, which takes many times the memory of their weeks.
+RECORDS_A_TASK = 200_000
 
 
 @dataclass
@@ -246,9 +247,7 @@ def export_log_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def apply_feed_days(
-    store: WeekStore, records: DataFrame, roster: DataFrame, rules, first_day, last_day, at_once: int = 6
-) -> None:
+def apply_feed_days(store: WeekStore, records: DataFrame, roster: DataFrame, rules, first_day, last_day) -> None:
     """Bring the stored complete weekly totals up to date with the feed, one batch per day of arrival.
 
     Days up to the last one recorded in the store are skipped, so the job
@@ -257,30 +256,36 @@ def apply_feed_days(
     only the weeks in which it brought a punch, computed from all records
     received until then. Weeks outside the span have no rows.
 
-    A week's rows depend on the feed alone, so ``at_once`` days are computed
-    side by side; they take effect in the order of arrival.
+    The records are read and credited once for all days. A student's week is
+    then totalled as of each day that touches it, and the days take effect in
+    the order of arrival.
     """
     monday = first_day - timedelta(days=first_day.weekday())
     span = [monday + timedelta(days=d) for d in range(0, (last_day - monday).days + 1, 7)]
-    arrival = F.to_date("received_at")
-    touched = defaultdict(set)
-    for day, week in records.select(arrival, week_monday(F.to_date("punch_ts"))).distinct().collect():
+    records = records.withColumn("arrived", F.to_date("received_at"))
+    touched, received = defaultdict(set), 0
+    for day, week, count in records.groupBy("arrived", week_monday(F.to_date("punch_ts"))).count().collect():
         touched[day].add(week)
+        received += count
     days = sorted(d for d in touched if store.last_label is None or d.isoformat() > store.last_label)
     if store.last_label is None and days:
         touched[days[0]].update(span)
-
-    def computed(day: date) -> dict:
-        weeks = [w for w in span if w in touched[day]]
-        if not weeks:
-            return {}
+    days_of = {week: [d for d in days if week in touched[d]] for week in span}
+    weeks = [w for w in span if days_of[w]]
+    written = {}
+    if weeks:
         # The outer bounds let the scan skip other records by their statistics.
         start, end = (F.lit(d).cast("timestamp_ntz") for d in (weeks[0], weeks[-1] + timedelta(days=7)))
-        seen = records.where((arrival <= F.lit(day)) & (F.col("punch_ts") >= start) & (F.col("punch_ts") < end))
-        totals = weekly_totals(credit.credited_sessions(seen, roster, rules), list(credit.CREDITED_KEYS))
+        seen = records.where((F.col("arrived") <= F.lit(days[-1])) & (F.col("punch_ts") >= start) & (F.col("punch_ts") < end))
+        parts = credit.credited_weeks(seen, roster, rules, "arrived")
         grid = roster.withColumn("week_start", F.explode(F.array(*map(F.lit, weeks))))
-        return store.write(weeks, complete_totals(totals, grid))
-
-    with ThreadPoolExecutor(at_once) as pool:
-        for day, written in zip(days, pool.map(computed, days), strict=True):
-            store.commit(written, day.isoformat())
+        steps = F.create_map(*[x for w in weeks for x in (F.lit(w), F.array(*map(F.lit, days_of[w])))])[F.col("week_start")]
+        as_of = (
+            parts.repartition(received // RECORDS_A_TASK + 1, "cohort", "student_no")
+            .withColumn("day", F.explode(F.filter(steps, lambda d: d >= F.col("arrived"))))
+            .drop("arrived")
+        )
+        totals = weekly_totals(credit.sessions_of_weeks(as_of, rules, "day"), [*credit.CREDITED_KEYS, "day"])
+        written = store.write_steps(complete_totals(totals, grid.withColumn("day", F.explode(steps)), "day"), "day")
+    for day in days:
+        store.commit({w: written.get((day, w)) for w in weeks if w in touched[day]}, day.isoformat())

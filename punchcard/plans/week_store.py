@@ -68,6 +68,18 @@ class WeekStore:
         placed.hint("rebalance", "_week").write.partitionBy("_week").parquet(version)
         return {w: f"{version}/_week={w}" if seen.get[w.isoformat()] else None for w in weeks}
 
+    def write_steps(self, rows: DataFrame, step: str) -> dict[tuple[date, date], str]:
+        """Write the weeks of several steps at once and return the folder of each step and week that has rows.
+
+        The date column ``step`` tells a row's step. As with ``write``, the
+        table does not change until the steps are committed.
+        """
+        version = f"{self.path}/weeks/{uuid.uuid4().hex}"
+        placed = rows.select(F.col(step).alias("_step"), *self.schema.names, week_monday(self.day).alias("_week"))
+        placed.hint("rebalance", "_step", "_week").write.partitionBy("_step", "_week").parquet(version)
+        found = self.spark.read.schema("_step date, _week date").parquet(version).distinct().collect()
+        return {(s, w): f"{version}/_step={s}/_week={w}" for s, w in found}
+
     def commit(self, written: dict[date, str | None], label: str | None = None) -> None:
         """Let the written folders hold all rows of their weeks from now on; other weeks keep their files."""
         self.step += 1

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from punchcard.operators import credit
 from punchcard.operators.roster import clean_roster
+from punchcard.operators.rules import Rules
 from punchcard.plans.feed_queries import load_rules
 from punchcard.plans.jobs import apply_feed_days, totals_store
 from punchcard.plans.roster_queries import complete_weekly_totals
@@ -64,3 +67,18 @@ def test_feed_days_equal_one_run_and_go_on_after_a_stop(spark, tiny, path):
     steps = store.step
     apply_feed_days(store, feed, roster, rules, *span)
     assert store.step == steps
+
+
+def test_feed_is_credited_once_for_all_days(spark, path):
+    """Three days of arrival, the last one late for the first week; all records are made up for the test."""
+    arrivals = [(2, 2), (9, 9), (3, 10)]
+    feed = spark.createDataFrame(
+        [("a", "1", "Wu", datetime(2024, 9, on, 7, m), datetime(2024, 9, at, 12)) for on, at in arrivals for m in (0, 50)],
+        "cohort string, student_no string, name string, punch_ts timestamp_ntz, received_at timestamp_ntz",
+    )
+    roster = spark.createDataFrame([("a", "1", "Wu")], "cohort string, student_no string, name string")
+    store = totals_store(spark, path)
+    with patch.object(credit, "credited_weeks", wraps=credit.credited_weeks) as credited:
+        apply_feed_days(store, feed, roster, Rules.default(), date(2024, 9, 2), date(2024, 9, 15))
+    assert (credited.call_count, store.step, store.last_label) == (1, 3, "2024-09-10")
+    assert [(r.week_start.day, r.valid_total) for r in store.rows().orderBy("week_start").collect()] == [(2, 2), (9, 1)]
